@@ -109,7 +109,11 @@ def keyword_counts(df: DataFrame, text: str, group: str, words: Sequence[str]) -
     which is the same as the keyword with no word character on either side.
     """
     runs = F.regexp_extract_all(F.lower(F.col(text)), F.lit("(?U)\\w+"), 0)
-    counts = [F.size(F.filter(runs, lambda t, w=w: t == w.lower())).alias(f"__{i}") for i, w in enumerate(words)]
+
+    def equals(word: str):
+        return lambda t: t == word.lower()
+
+    counts = [F.size(F.filter(runs, equals(w))).alias(f"__{i}") for i, w in enumerate(words)]
     rows = df.filter(F.col(group).isNotNull()).select(group, *[F.coalesce(c, F.lit(0)) for c in counts])
     rows = rows.toDF(group, *[f"__{i}" for i in range(len(words))])
     return rows.groupBy(group).agg(*[F.sum(f"__{i}").cast("bigint").alias(f"{w.lower()}_count") for i, w in enumerate(words)])

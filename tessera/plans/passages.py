@@ -20,7 +20,7 @@ from tessera.operators import evaluation as ev
 from tessera.operators import text as tx
 from tessera.operators import textmodels as tm
 from tessera.operators.features import encode_labels, stratified_split
-from tessera.session import new_path, table
+from tessera.session import materialize, new_path, table
 from tessera.sources.files import read_csv, write_csv
 
 PASSAGE_SCHEMA = "passage_id bigint, author string, text string"
@@ -133,10 +133,17 @@ class AuthorData:
 
 
 def author_data(df: DataFrame, stopwords: DataFrame) -> AuthorData:
+    """Clean, split and label the passages once.
+
+    The result is written to the shared work folder and read back: every model below reads
+    it several times (vocabularies, weights, fits, scoring), and the written table keeps them
+    from re-running the cleaning and the split, and from recomputing it after a lost executor.
+    """
+    spark = df.sparkSession
     split = split_passages(df).select("passage_id", "split")
-    labels = encode_labels(df, "author", "label")
+    labels = materialize(encode_labels(df, "author", "label"), spark, "author-labels")
     rows = clean_passages_of(df, stopwords).join(split, "passage_id").join(labels, "author")
-    return AuthorData(rows, labels)
+    return AuthorData(materialize(rows, spark, "author-rows"), labels)
 
 
 def passage_vocabulary_of(data: AuthorData, ngram_max: int = 1, min_df: int = 1, max_features: int | None = None) -> DataFrame:
@@ -181,7 +188,8 @@ def _named(pred: DataFrame, data: AuthorData) -> DataFrame:
 
 
 def _vector_rows(data: AuthorData, long: DataFrame, value: str, size) -> DataFrame:
-    return tm.sparse_features(data.rows.select("passage_id", "author", "label", "split"), "passage_id", long, "index", value, size)
+    rows = tm.sparse_features(data.rows.select("passage_id", "author", "label", "split"), "passage_id", long, "index", value, size)
+    return materialize(rows, data.rows.sparkSession, "author-vectors")
 
 
 @dataclass
@@ -198,13 +206,14 @@ class Predictions:
 
 def _classifier_tfidf(data: AuthorData, min_df: int = 1):
     weights, vocab = passage_tfidf_of(data, ngram_max=2, sublinear=True, min_df=min_df, max_features=50_000)
-    return weights, vocab.count()
+    spark = data.rows.sparkSession
+    return materialize(weights, spark, "author-tfidf"), vocab.count()
 
 
 def logistic_predictions(data: AuthorData, C: float = 5.0, max_iter: int = 1000) -> Predictions:
     """Multinomial L2 logistic regression on 1-2-gram sublinear TF-IDF, fitted on training rows."""
     weights, size = _classifier_tfidf(data)
-    rows = _vector_rows(data, weights, "weight", size).cache()
+    rows = _vector_rows(data, weights, "weight", size)
     model, seconds = tm.logistic_regression(rows.filter(F.col("split") == "train"), C, max_iter)
     pred = model.transform(rows).select("passage_id", "author", "split", F.col("prediction").cast("int").alias("pred"))
     return Predictions(_named(pred, data), seconds)

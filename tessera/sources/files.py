@@ -94,7 +94,6 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", None)
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -102,14 +101,23 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Stands for "no value" while parsing: an unquoted empty field parses to it and then to null,
+# while a quoted empty field stays empty text.
+_NULL_MARK = "\u0000null\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back CSV written by :func:`write_csv` with its declared types; quoted fields may span lines."""
+    """Read back CSV written by :func:`write_csv` with its declared types; quoted fields may span lines.
+
+    Nulls and empty text stay apart: an unquoted empty field is null and ``""`` is empty text.
+    """
     return (
         spark.read.schema(schema)
         .option("header", "true")
         .option("multiLine", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", _NULL_MARK)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
