@@ -190,3 +190,134 @@ def mlp_predict(model, df: DataFrame, features: str) -> DataFrame:
         .withColumn("probability", F.element_at(probs, F.col("pred_index") + 1))
         .drop("__v", "rawPrediction", "prediction")
     )
+
+
+def _relu_forward(layers: list[tuple[np.ndarray, np.ndarray]], x: np.ndarray, drop: float = 0.0,
+                  rng: np.random.Generator | None = None):
+    """ReLU hidden layers with inverted dropout, softmax output; returns activations, masks and probabilities."""
+    acts, masks = [x], []
+    h = x
+    for w, b in layers[:-1]:
+        h = np.maximum(h @ w + b, 0.0)
+        if drop > 0 and rng is not None:
+            m = (rng.random(h.shape) >= drop) / (1.0 - drop)
+            h = h * m
+            masks.append(m)
+        else:
+            masks.append(None)
+        acts.append(h)
+    w, b = layers[-1]
+    z = h @ w + b
+    z = z - z.max(axis=1, keepdims=True)
+    e = np.exp(z)
+    return acts, masks, e / e.sum(axis=1, keepdims=True)
+
+
+def _flatten(layers) -> np.ndarray:
+    return np.concatenate([np.concatenate([w.ravel(), b]) for w, b in layers])
+
+
+def _unflatten(flat: np.ndarray, shapes: list[tuple[int, int]]):
+    out, at = [], 0
+    for n_in, n_out in shapes:
+        w = flat[at: at + n_in * n_out].reshape(n_in, n_out)
+        at += n_in * n_out
+        b = flat[at: at + n_out]
+        at += n_out
+        out.append((w, b))
+    return out
+
+
+def averaged_sgd_train(df: DataFrame, features: str, label: str, split: str, n_out: int, hidden: tuple[int, ...],
+                       learning_rate: float, dropout: float, batch_size: int, epochs: int = 20, patience: int = 3,
+                       seed: int = 0, eps: float = 1e-8) -> list[tuple[int, float, float]]:
+    """Train a ReLU network by mini-batch SGD inside each partition, averaging weights after every epoch.
+
+    Each epoch is one Spark job: every partition runs one pass of shuffled mini-batches of
+    ``batch_size`` over its own 'train' rows (with dropout), starting from the shared weights,
+    and returns its weights weighted by its row count; the driver averages them. The same job
+    scores 'test' rows with the incoming weights, so validation figures for epoch e come from
+    job e + 1. Training stops after ``patience`` epochs without a lower validation loss.
+    Returns (epoch, val_loss, val_accuracy) for each epoch trained.
+    """
+    data = df.select(F.col(features).alias("x"), F.col(label).cast("int").alias("y"),
+                     F.when(F.col(split) == "train", 0).otherwise(1).alias("s")).persist()
+    try:
+        n_in = len(data.first().x)
+        sizes = [n_in, *hidden, n_out]
+        shapes = list(zip(sizes[:-1], sizes[1:]))
+        rng = np.random.default_rng(seed)
+        layers = [(rng.normal(0, np.sqrt(2.0 / a), (a, b)), np.zeros(b)) for a, b in shapes]
+        schema = StructType([
+            StructField("n", LongType()), StructField("weights", ArrayType(DoubleType())),
+            StructField("vn", LongType()), StructField("vloss", DoubleType()), StructField("vok", LongType()),
+        ])
+        history, best_loss, waited = [], None, 0
+        for epoch in range(epochs + 1):
+            current = _flatten(layers)
+            train_now = epoch < epochs
+
+            def step(batches, current=current, epoch=epoch, train_now=train_now):
+                from pyspark import TaskContext
+
+                rows = [pdf for pdf in batches if not pdf.empty]
+                if not rows:
+                    return
+                pdf = pd.concat(rows)
+                x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
+                y = pdf["y"].to_numpy().astype(np.int64)
+                s = pdf["s"].to_numpy()
+                ls = _unflatten(current.copy(), shapes)
+                vm = s == 1
+                vn, vloss, vok = int(vm.sum()), 0.0, 0
+                if vn:
+                    _, _, p = _relu_forward(ls, x[vm])
+                    vloss = float(-np.log(p[np.arange(vn), y[vm]] + eps).sum())
+                    vok = int((p.argmax(axis=1) == y[vm]).sum())
+                tm_ = ~vm
+                n = int(tm_.sum())
+                out = np.zeros(0)
+                if train_now and n:
+                    part = TaskContext.get().partitionId() if TaskContext.get() else 0
+                    r = np.random.default_rng([seed, epoch, part])
+                    xt, yt = x[tm_], y[tm_]
+                    order = r.permutation(n)
+                    for start in range(0, n, batch_size):
+                        idx = order[start:start + batch_size]
+                        acts, masks, p = _relu_forward(ls, xt[idx], dropout, r)
+                        d = p.copy()
+                        d[np.arange(len(idx)), yt[idx]] -= 1.0
+                        d /= len(idx)
+                        grads = []
+                        for li in range(len(ls) - 1, -1, -1):
+                            w, b = ls[li]
+                            grads.append((acts[li].T @ d, d.sum(axis=0)))
+                            if li > 0:
+                                d = (d @ w.T) * (acts[li] > 0)
+                                if masks[li - 1] is not None:
+                                    d = d * masks[li - 1]
+                        grads.reverse()
+                        ls = [(w - learning_rate * gw, b - learning_rate * gb) for (w, b), (gw, gb) in zip(ls, grads)]
+                    out = _flatten(ls) * n
+                yield pd.DataFrame([{"n": n, "weights": out.tolist(), "vn": vn, "vloss": vloss, "vok": vok}])
+
+            parts = data.mapInPandas(step, schema).collect()
+            vn = sum(r.vn for r in parts)
+            if epoch > 0 and vn:
+                vloss = sum(r.vloss for r in parts) / vn
+                vacc = sum(r.vok for r in parts) / vn
+                history.append((epoch, vloss, vacc))
+                if best_loss is None or vloss < best_loss:
+                    best_loss, waited = vloss, 0
+                else:
+                    waited += 1
+                    if waited >= patience:
+                        break
+            if train_now:
+                n_total = sum(r.n for r in parts if r.weights)
+                if n_total:
+                    total = sum(np.asarray(r.weights) for r in parts if r.weights)
+                    layers = _unflatten(total / n_total, shapes)
+        return history
+    finally:
+        data.unpersist()

@@ -174,3 +174,41 @@ def frozen_embedding_head(spark: SparkSession, base: str) -> DataFrame:
 def image_classification_report(spark: SparkSession, base: str) -> DataFrame:
     """Per-class precision, recall, F1 and support of the frozen-head predictions, plus averages."""
     return ev.classification_report(frozen_embedding_head(spark, base), "class", "predicted")
+
+
+# Settings random search draws from, with replacement.
+SEARCH_SPACE = {
+    "learning_rate": [0.001, 0.01, 0.1],
+    "dropout": [0.2, 0.3, 0.4, 0.5],
+    "batch_size": [32, 64, 128, 256],
+}
+
+
+def random_search(spark: SparkSession, base: str, trials: int = 5, epochs: int = 20, patience: int = 3,
+                  seed: int = 42) -> DataFrame:
+    """Random search over learning rate, dropout and batch size for a 128-64 ReLU classifier.
+
+    Settings are drawn with replacement from :data:`SEARCH_SPACE`; each trial trains on the
+    'train' rows of the holdout split and keeps its best validation accuracy. The first trial
+    reaching the highest accuracy is chosen.
+    """
+    import numpy as np
+
+    classes = spark.createDataFrame([(c, i) for i, c in enumerate(IMAGE_CLASSES)], "class string, label int")
+    split = image_holdout_split(spark, base).select("image", "split")
+    data = usable_embeddings(spark, base).join(split, "image").join(classes, "class")
+    rng = np.random.default_rng(seed)
+    rows = []
+    for trial in range(1, trials + 1):
+        lr = float(rng.choice(SEARCH_SPACE["learning_rate"]))
+        drop = float(rng.choice(SEARCH_SPACE["dropout"]))
+        batch = int(rng.choice(SEARCH_SPACE["batch_size"]))
+        history = nn.averaged_sgd_train(data, "vector", "label", "split", len(IMAGE_CLASSES), (128, 64), lr, drop,
+                                        batch, epochs, patience, seed + trial)
+        best = max((h[2] for h in history), default=0.0)
+        rows.append((trial, lr, drop, batch, float(best)))
+    top = max(r[4] for r in rows)
+    first = next(r[0] for r in rows if r[4] == top)
+    out = [(t, lr, d, b, acc, t == first) for t, lr, d, b, acc in rows]
+    return spark.createDataFrame(out, "trial int, learning_rate double, dropout double, batch_size int, "
+                                      "val_accuracy double, chosen boolean")
