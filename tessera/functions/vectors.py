@@ -37,3 +37,10 @@ def dot(a: Column, b: Column) -> Column:
 def squared_distance(a: Column, b: Column) -> Column:
     """Squared Euclidean distance between two equal-length numeric arrays."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
+
+
+def to_ml_vector(col: Column) -> Column:
+    """``array<double>`` to an MLlib dense vector; a null array stays null instead of failing."""
+    from pyspark.ml.functions import array_to_vector
+
+    return F.when(col.isNotNull(), array_to_vector(col))

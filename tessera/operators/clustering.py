@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import squared_distance
+from tessera.functions.vectors import to_ml_vector
 
 
 def kmeans_fit(train: DataFrame, features: str = "features", k: int = 20, seed: int = 42,
                max_iter: int = 100, tol: float = 1e-9) -> KMeansModel:
     """Fit k-means on ``array<double>`` features; the input is cached for the iterations, then released."""
-    data = train.select(array_to_vector(F.col(features)).alias("__v")).persist()
+    data = train.select(to_ml_vector(F.col(features)).alias("__v")).persist()
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__v").fit(data)
     finally:
@@ -47,7 +47,7 @@ def kmeans_assign(df: DataFrame, model: KMeansModel, features: str = "features")
 
 def silhouette(df: DataFrame, features: str = "features", cluster: str = "cluster") -> float:
     """Mean silhouette under squared Euclidean distance (one-row clusters score 0)."""
-    data = df.select(array_to_vector(F.col(features)).alias("__v"), F.col(cluster).cast("double").alias("__c"))
+    data = df.select(to_ml_vector(F.col(features)).alias("__v"), F.col(cluster).cast("double").alias("__c"))
     evaluator = ClusteringEvaluator(featuresCol="__v", predictionCol="__c", metricName="silhouette",
                                     distanceMeasure="squaredEuclidean")
     return evaluator.evaluate(data)

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+from tessera.functions.vectors import to_ml_vector
 
 
 @dataclass
@@ -172,7 +173,7 @@ def dense_train(spark: SparkSession, df: DataFrame, features: str, label: str, s
 def mlp_classifier(train: DataFrame, features: str, label: str, n_classes: int, hidden: tuple[int, ...] = (50,),
                    max_iter: int = 200, seed: int = 0, step_size: float = 0.03, solver: str = "l-bfgs"):
     """MLlib multilayer perceptron (sigmoid hidden units, softmax output) on ``array<double>`` features."""
-    data = train.select(array_to_vector(F.col(features)).alias("__v"), F.col(label).cast("double").alias("__y"))
+    data = train.select(to_ml_vector(F.col(features)).alias("__v"), F.col(label).cast("double").alias("__y"))
     n_in = len(train.select(features).first()[0])
     model = MultilayerPerceptronClassifier(
         featuresCol="__v", labelCol="__y", layers=[n_in, *hidden, n_classes], maxIter=max_iter, seed=seed,
@@ -183,7 +184,7 @@ def mlp_classifier(train: DataFrame, features: str, label: str, n_classes: int,
 
 def mlp_predict(model, df: DataFrame, features: str) -> DataFrame:
     """Predicted class index and the probability of that class for each row."""
-    scored = model.transform(df.withColumn("__v", array_to_vector(F.col(features))))
+    scored = model.transform(df.withColumn("__v", to_ml_vector(F.col(features))))
     probs = vector_to_array(F.col("probability"))
     return (
         scored.withColumn("pred_index", F.col("prediction").cast("int"))

@@ -9,17 +9,16 @@ from __future__ import annotations
 
 import time
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import parse_vector, squared_distance
+from tessera.functions.vectors import parse_vector, squared_distance, to_ml_vector
+from tessera.operators import clustering as km
 from tessera.operators import evaluation as ev
 from tessera.operators import neural as nn
 from tessera.operators.features import encode_labels, holdout_split, stratified_split
 from tessera.operators.relational import label_distribution
-from tessera.session import table
+from tessera.session import materialize, table
 
 # Class order of the image data set; a class's label is its position in this list.
 IMAGE_CLASSES = ["sedan", "hatchback", "pickup", "van", "convertible"]
@@ -49,6 +48,15 @@ def usable_embeddings(spark: SparkSession, base: str) -> DataFrame:
     return embedding_vector_parse(spark, base).filter(F.col("dim") == EMBEDDING_DIM)
 
 
+def usable_table(spark: SparkSession, base: str) -> DataFrame:
+    """Usable embeddings written once to the work folder.
+
+    Model fits read their input many times; reading a written table keeps them from parsing
+    the text again on every pass and hands MLlib only rows already known to be complete.
+    """
+    return materialize(usable_embeddings(spark, base), spark, "usable-embeddings")
+
+
 def image_class_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Images per class and their percentage of all rows, failed embeddings included."""
     return label_distribution(table(spark, base, "image_embeddings"), "class")
@@ -106,21 +114,38 @@ FROM d ORDER BY distance, image LIMIT 5
 """
 
 
-def similar_image_pairs(spark: SparkSession, base: str, k: int = 5, bucket_length: float = 4.0, tables: int = 12,
+def similar_image_pairs(spark: SparkSession, base: str, k: int = 5, cell_size: int = 100, probes: int = 3,
                         seed: int = 7) -> DataFrame:
-    """For every image, up to ``k`` near images found by random-projection hashing, with exact distances.
+    """For every image, up to ``k`` near images found by hashing to k-means cells, with exact distances.
 
-    Candidate pairs are images that share a hash bucket in at least one of ``tables`` random
-    projections (MLlib bucketed random projection LSH); their exact distances are ranked
-    per image. Recall rises with ``tables`` and ``bucket_length``.
+    Images are hashed to the nearest of C k-means centres (C grows with the data, about
+    ``cell_size`` images per cell). Each image then looks for neighbours only among the images
+    of its ``probes`` nearest cells: an equi-join on cell id, so the candidates per image stay
+    near ``probes * cell_size`` however large the table is, and no all-pairs join is formed.
+    Distances of the candidates are exact; ranks follow them, ties by name.
     """
-    rows = usable_embeddings(spark, base).select("image", array_to_vector("vector").alias("features"), "vector")
-    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=seed).fit(rows)
-    pairs = lsh.approxSimilarityJoin(rows, rows, float("inf"), distCol="d").select(
-        F.col("datasetA.image").alias("image"), F.col("datasetB.image").alias("neighbour"),
-        F.col("datasetA.vector").alias("va"), F.col("datasetB.vector").alias("vb"),
-    ).filter(F.col("image") != F.col("neighbour"))
+    import numpy as np
+
+    rows = usable_table(spark, base).select("image", "vector")
+    n = rows.count()
+    cells = max(2, min(n, -(-n // cell_size)))
+    model = km.kmeans_fit(rows, "vector", k=cells, seed=seed, max_iter=20, tol=1e-4)
+    centres = np.array([list(c) for c in model.clusterCenters()])
+    depth = min(probes, len(centres))
+    schema = "image string, vector array<double>, home int, near array<int>"
+
+    def assign(batches):
+        for pdf in batches:
+            x = np.stack(pdf["vector"].to_numpy())
+            d = (x * x).sum(1)[:, None] - 2 * x @ centres.T + (centres * centres).sum(1)[None, :]
+            order = np.argsort(d, axis=1, kind="stable")
+            pdf = pdf.assign(home=order[:, 0].astype("int32"), near=[list(map(int, r[:depth])) for r in order])
+            yield pdf
+
+    hashed = materialize(rows.mapInPandas(assign, schema), spark, "image-cells")
+    stored = hashed.select(F.col("image").alias("neighbour"), F.col("vector").alias("vb"), F.col("home").alias("cell"))
+    queries = hashed.select("image", F.col("vector").alias("va"), F.explode("near").alias("cell"))
+    pairs = queries.join(stored, "cell").filter(F.col("image") != F.col("neighbour"))
     exact = pairs.select("image", "neighbour", F.sqrt(squared_distance(F.col("va"), F.col("vb"))).alias("distance"))
     ranked = exact.withColumn("rank", F.row_number().over(Window.partitionBy("image").orderBy("distance", "neighbour")).cast("int"))
     return ranked.filter(F.col("rank") <= k)
@@ -153,7 +178,9 @@ def frozen_head_predictions(spark: SparkSession, base: str, hidden: tuple[int, .
 
     Returns the predictions and the seconds spent fitting.
     """
-    data = usable_embeddings(spark, base).join(image_stratified_split(spark, base).select("image", "split"), "image")
+    usable = usable_table(spark, base)
+    split = stratified_split(usable, "image", "class").select("image", "split")
+    data = materialize(usable.join(split, "image"), spark, "image-head-input")
     train = data.filter(F.col("split") == "train")
     labels = encode_labels(train, "class", "label")
     train = train.join(labels, "class")

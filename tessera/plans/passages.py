@@ -11,7 +11,6 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from tessera.operators import textmodels as tm
 from tessera.operators.features import encode_labels, stratified_split
 from tessera.session import materialize, new_path, table
 from tessera.sources.files import read_csv, write_csv
+from tessera.functions.vectors import to_ml_vector
 
 PASSAGE_SCHEMA = "passage_id bigint, author string, text string"
 # Keywords counted per author in the raw text.
@@ -238,7 +238,7 @@ def mlp_predictions(data: AuthorData, kind: str, word_vectors: DataFrame | None
         vectors = word_vectors if word_vectors is not None else train_word_vectors_of(data)
         means = passage_mean_vectors_of(data, vectors)
         rows = data.rows.select("passage_id", "author", "label", "split").join(means, "passage_id")
-        rows = rows.withColumn("features", array_to_vector("vector")).drop("vector")
+        rows = rows.withColumn("features", to_ml_vector(F.col("vector"))).drop("vector")
         n_in = vectors.select(F.max(F.size("vector"))).first()[0]
     else:
         vocab = passage_vocabulary_of(data)

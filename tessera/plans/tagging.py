@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import sequences as sq
 from tessera.operators.evaluation import classification_report
-from tessera.session import table
+from tessera.session import materialize, table
 from tessera.sources.files import read_lines
 
 
@@ -21,6 +21,11 @@ def token_rows(spark: SparkSession, base: str) -> DataFrame:
     return sq.token_lines(table(spark, base, "conll_lines"))
 
 
+def token_table(spark: SparkSession, base: str) -> DataFrame:
+    """Token rows written once to the work folder, for chains that read them several times."""
+    return materialize(token_rows(spark, base), spark, "token-rows")
+
+
 def tagged_sentences(spark: SparkSession, base: str) -> DataFrame:
     """One row per non-empty sentence with lower-cased tokens, gold tags and predicted tags."""
     return sq.sentences_of(token_rows(spark, base))
@@ -164,15 +169,15 @@ def encode_tokens(tokens: DataFrame, tok_index: DataFrame, tg_index: DataFrame,
     )
 
 
-def padding_length(tokens: DataFrame):
-    """The training padding length (floor of the 95th-percentile sentence length) as a scalar column."""
-    return corpus_stats_of(sq.sentences_of(tokens).filter(F.col("split") == "train")).select("max_len_95").scalar()
+def padding_length(tokens: DataFrame) -> int:
+    """The training padding length: the floor of the 95th-percentile training sentence length."""
+    return int(corpus_stats_of(sq.sentences_of(tokens).filter(F.col("split") == "train")).first()["max_len_95"])
 
 
 def encode_pad_sentences(spark: SparkSession, base: str) -> DataFrame:
     """Token and tag ids of every sentence, padded with 0 or cut to the training padding length."""
-    tokens = token_rows(spark, base)
-    enc = encode_tokens(tokens, token_index_of(tokens), tag_index_of(tokens), padding_length(tokens))
+    tokens = token_table(spark, base)
+    enc = encode_tokens(tokens, token_index_of(tokens), tag_index_of(tokens), F.lit(padding_length(tokens)))
     return enc.select("file_name", "sentence_no", "token_ids", "tag_ids")
 
 
@@ -228,6 +233,7 @@ def decode_tags_of(encoded: DataFrame, tg_index: DataFrame) -> DataFrame:
 def entity_spans_report(decoded: DataFrame) -> DataFrame:
     """Entity-level precision, recall and F1 per type and micro-averaged, from decoded tags."""
     keys = ["file_name", "sentence_no"]
+    decoded = materialize(decoded, decoded.sparkSession, "decoded-tags")
     truth = sq.bio_spans(decoded, keys, "position", "true_tag")
     pred = sq.bio_spans(decoded, keys, "position", "predicted_tag")
     return sq.span_report(truth, pred, keys)

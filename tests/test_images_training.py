@@ -51,7 +51,9 @@ def test_stratified_split_ignores_partitioning(spark, sf):
     assert a == b
 
 
-def test_similar_pairs_recall(spark, sf):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_similar_pairs_recall(spark, data_root, scale):
+    sf = os.path.join(data_root, scale)
     got = {}
     for r in im.similar_image_pairs(spark, sf).collect():
         got.setdefault(r.image, set()).add(r.neighbour)
