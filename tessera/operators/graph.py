@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import epoch_seconds
 from tessera.functions.geo import planar_km
+from tessera.operators.sequences import next_in_sequence
 
 
 @dataclass
@@ -243,12 +244,12 @@ def strict_suspicious_moves(g: Graph, entity: str, trip_id: str, start: str, end
     """Consecutive edges of one entity (by start time, then id) where the next starts 0 to
     ``max_gap_s`` seconds after the previous ends, from b to a far vertex c in another city."""
     timed = g.edges.withColumn("s", epoch_seconds(F.col(start), fmt)).filter(F.col("s").isNotNull())
-    w = Window.partitionBy(entity).orderBy("s", trip_id)
-    pairs = timed.select(
-        F.col(entity).alias("k"), F.col(trip_id).alias("first_trip_id"), F.col("dst").alias("b"),
-        epoch_seconds(F.col(end), fmt).alias("e1"),
-        F.lead(F.col(trip_id)).over(w).alias("second_trip_id"), F.lead("src").over(w).alias("b2"),
-        F.lead("dst").over(w).alias("c"), F.lead("s").over(w).alias("s2"),
+    timed = timed.select(entity, trip_id, "s", "src", "dst", epoch_seconds(F.col(end), fmt).alias("e1"))
+    linked = next_in_sequence(timed, entity, "s", trip_id, ["src", "dst"])
+    pairs = linked.select(
+        F.col(entity).alias("k"), F.col(trip_id).alias("first_trip_id"), F.col("dst").alias("b"), "e1",
+        F.col(f"next_{trip_id}").alias("second_trip_id"), F.col("next_src").alias("b2"),
+        F.col("next_dst").alias("c"), F.col("next_s").alias("s2"),
     ).filter(F.col("second_trip_id").isNotNull() & (F.col("b") == F.col("b2")))
     v = g.vertices.select("id", F.col(f"`{vertex_city}`").alias("city"), F.col(f"`{lat}`").alias("lat"), F.col(f"`{lon}`").alias("lon"))
     vb = v.select(*[F.col(x).alias(f"{x}_b") for x in v.columns])

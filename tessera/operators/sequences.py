@@ -140,3 +140,28 @@ def span_report(truth: DataFrame, predicted: DataFrame, keys: Sequence[str]) ->
                 2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))).otherwise(0.0)
     return both.select(F.col("type").alias("entity_type"), "precision", "recall", f1.alias("f1"),
                        F.col("support").cast("bigint").alias("support"))
+
+
+def next_in_sequence(df: DataFrame, entity: str, time: str, tiebreak: str, carry: Sequence[str],
+                     block_seconds: int = 86_400) -> DataFrame:
+    """Add ``next_<c>`` for each ``carry`` column: the values of the entity's next row by (time, tiebreak).
+
+    Rows are cut into time blocks per entity. Inside a block the next row comes from a window
+    over that block only; the last row of a block takes the first row of the entity's next
+    non-empty block, found with a window over the per-block first rows. An entity holding a
+    large share of the rows is therefore never sorted in one task.
+    """
+    blk = F.floor(F.col(time) / block_seconds)
+    rows = df.withColumn("__blk", blk)
+    item = F.struct(F.col(time).alias("__t"), F.col(tiebreak).alias("__k"), *[F.col(c).alias(c) for c in carry])
+    inside = Window.partitionBy(entity, "__blk").orderBy(time, tiebreak)
+    rows = rows.withColumn("__next", F.lead(item).over(inside))
+    firsts = rows.groupBy(entity, "__blk").agg(F.min(item).alias("__first"))
+    firsts = firsts.withColumn("__after", F.lead("__first").over(Window.partitionBy(entity).orderBy("__blk")))
+    joined = rows.join(firsts.select(entity, "__blk", "__after"), [entity, "__blk"])
+    nxt = F.coalesce(F.col("__next"), F.col("__after"))
+    out = joined.withColumn("__n", nxt)
+    for c in [time, tiebreak, *carry]:
+        src = "__t" if c == time else ("__k" if c == tiebreak else c)
+        out = out.withColumn(f"next_{c}", F.col(f"__n.{src}"))
+    return out.drop("__blk", "__next", "__after", "__n")

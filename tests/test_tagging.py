@@ -68,3 +68,15 @@ def test_encode_pad_lengths(spark, sf):
     stats = tg.tagged_corpus_stats(spark, sf).first()
     lengths = {(len(r.token_ids), len(r.tag_ids)) for r in enc.collect()}
     assert lengths == {(stats.max_len_95, stats.max_len_95)}
+
+
+def test_next_in_sequence_matches_plain_lead(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = [Row(e=e, t=(i * 37) % 500, k=i, v=f"v{i}") for e in ("a", "b") for i in range(60)]
+    df = spark.createDataFrame(rows)
+    got = {r.k: (r.next_k, r.next_v) for r in sq.next_in_sequence(df, "e", "t", "k", ["v"], block_seconds=50).collect()}
+    w = Window.partitionBy("e").orderBy("t", "k")
+    want = {r.k: (r.nk, r.nv) for r in df.select("k", F.lead("k").over(w).alias("nk"), F.lead("v").over(w).alias("nv")).collect()}
+    assert got == want
