@@ -126,7 +126,7 @@ def test_classification_report_small(spark):
     assert rep["weighted avg"].recall == pytest.approx(0.5 * 2 / 4 + 1 * 1 / 4)
 
 
-def test_history_summary_reference_run(spark):
+def test_history_summary_stop_epochs(spark):
     # Made-up validation losses for the test: patience 3 stops at epoch 8, patience 5 at epoch 15.
     losses = [0.72, 0.61, 0.55, 0.52, 0.50, 0.51, 0.505, 0.503, 0.49, 0.48, 0.485, 0.49, 0.481, 0.483, 0.482,
               0.47, 0.471, 0.472, 0.473, 0.474]
