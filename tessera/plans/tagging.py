@@ -242,3 +242,22 @@ def entity_spans_report(decoded: DataFrame) -> DataFrame:
 def token_report(decoded: DataFrame, tg_index: DataFrame) -> DataFrame:
     """Token-level report over the tags of the tag index; other predicted tags only count as misses."""
     return classification_report(decoded, "true_tag", "predicted_tag", classes=tg_index.select("tag"))
+
+
+def read_tagged_files(spark: SparkSession, path: str) -> DataFrame:
+    """Tagged-sentence text files as (file_name, line_no, line) rows, line numbers from 1.
+
+    Each file is read whole so its line order is known exactly; a file must fit in one task's
+    memory, which holds for sentence files (shard large corpora into many files).
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"), "value"
+    )
+    lines = files.select("file_name", F.posexplode(F.split(F.col("value"), "\\r?\\n")).alias("pos", "line"))
+    # A final line end leaves an empty last piece; as a blank line it only ends the last sentence.
+    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def tagged_sentences_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per sentence read directly from tagged-sentence files."""
+    return sq.sentences_of(sq.token_lines(read_tagged_files(spark, path)))

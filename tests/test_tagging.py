@@ -80,3 +80,16 @@ def test_next_in_sequence_matches_plain_lead(spark):
     w = Window.partitionBy("e").orderBy("t", "k")
     want = {r.k: (r.nk, r.nv) for r in df.select("k", F.lead("k").over(w).alias("nk"), F.lead("v").over(w).alias("nv")).collect()}
     assert got == want
+
+
+def test_reading_files_matches_line_table(spark, tmp_path):
+    # Made-up sentence files for the test; the second has no final line end.
+    (tmp_path / "train_x.txt").write_text("-DOCSTART- -X- -X- O\n\nAnna NNP B-NP B-PER\nruns VBZ B-VP O\n\nok JJ B-ADJP O\n")
+    (tmp_path / "test_y.txt").write_text("Bob NNP B-NP B-PER B-PER\nsat VBD B-VP O O")
+    got = {(r.file_name, r.sentence_no): (r.tokens, r.tags, r.predicted)
+           for r in tg.tagged_sentences_from_files(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("train_x.txt", 0): (["anna", "runs"], ["B-PER", "O"], None),
+        ("train_x.txt", 1): (["ok"], ["O"], None),
+        ("test_y.txt", 0): (["bob", "sat"], ["B-PER", "O"], ["B-PER", "O"]),
+    }
