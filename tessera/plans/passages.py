@@ -226,8 +226,11 @@ def naive_bayes_predictions(data: AuthorData, alpha: float = 0.1) -> Predictions
     train_ids = data.train.select("passage_id", "label")
     train_long = weights.join(train_ids.select("passage_id"), "passage_id")
     pred = tm.naive_bayes(train_long, train_ids, weights, data.rows.select("passage_id"), "passage_id", size, alpha)
+    # Closed-form fitting and scoring run together, so the written predictions are what is timed.
+    pred = materialize(pred, data.rows.sparkSession, "author-nb")
+    seconds = time.perf_counter() - start
     pred = pred.withColumnRenamed("label", "pred").join(data.rows.select("passage_id", "author", "split"), "passage_id")
-    return Predictions(_named(pred, data), time.perf_counter() - start)
+    return Predictions(_named(pred, data), seconds)
 
 
 def mlp_predictions(data: AuthorData, kind: str, word_vectors: DataFrame | None = None, hidden: int = 100,
