@@ -179,25 +179,37 @@ def doc_terms(df: DataFrame, key: str, text: str, ngram_max: int = 1) -> DataFra
 
 
 def word_ngrams(tokens: Column) -> Column:
-    """Unigrams in order followed by space-joined adjacent pairs in order."""
+    """Unigrams in order followed by space-joined adjacent pairs in order.
+
+    Pairs come from zipping the list without its last token with the list without its first,
+    so the token list is read a fixed number of times per document rather than once per
+    position inside a lambda.
+    """
     n = F.size(tokens)
-    pairs = F.when(n >= 2, F.transform(F.sequence(F.lit(0), n - 2), lambda i: F.concat_ws(" ", tokens[i], tokens[i + 1]))).otherwise(
-        F.array().cast("array<string>")
-    )
+    pairs = F.when(
+        n >= 2, F.zip_with(F.slice(tokens, 1, n - 1), F.slice(tokens, 2, n - 1), lambda a, b: F.concat_ws(" ", a, b))
+    ).otherwise(F.array().cast("array<string>"))
     return F.concat(tokens, pairs)
 
 
-def fit_vocabulary(train: DataFrame, key: str, text: str, ngram_max: int = 1, min_df: int = 1,
-                   max_features: int | None = None) -> DataFrame:
-    """(term, index, doc_freq, term_count) fitted on training documents, indexed in code-point order.
+def doc_term_counts(df: DataFrame, key: str, text: str, ngram_max: int = 1, keep: Sequence[str] = ()) -> DataFrame:
+    """(key, keep..., term, count): occurrences of each term per document, counted once.
+
+    Vocabulary fitting, bag-of-words and TF-IDF all start from this table, so the corpus is
+    tokenised and shuffled once however many of them a job needs.
+    """
+    terms = doc_terms(df, key, text, ngram_max).select(key, *keep, F.explode("terms").alias("term"))
+    return terms.groupBy(key, *keep, "term").agg(F.count(F.lit(1)).alias("count"))
+
+
+def vocabulary_from_counts(counts: DataFrame, key: str, min_df: int = 1, max_features: int | None = None) -> DataFrame:
+    """(term, index, doc_freq, term_count) from per-document counts of the training documents.
 
     Terms in fewer than ``min_df`` documents are pruned; with ``max_features`` only the terms
-    of highest corpus count stay (ties to the smaller term). Ranking runs on the aggregated
-    vocabulary, never on the corpus.
+    of highest corpus count stay (ties to the smaller term). Indexes follow code-point order.
+    Ranking runs on the aggregated vocabulary, never on the corpus.
     """
-    terms = doc_terms(train, key, text, ngram_max).select(key, F.explode("terms").alias("term"))
-    per_doc = terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("c"))
-    vocab = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("c").alias("term_count"))
+    vocab = counts.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("count").alias("term_count"))
     vocab = vocab.filter(F.col("doc_freq") >= min_df)
     if max_features is not None:
         vocab = vocab.orderBy(F.col("term_count").desc(), F.col("term")).limit(max_features)
@@ -205,31 +217,45 @@ def fit_vocabulary(train: DataFrame, key: str, text: str, ngram_max: int = 1, mi
     return vocab.withColumn("index", index.cast("int")).select("term", "index", "doc_freq", "term_count")
 
 
+def fit_vocabulary(train: DataFrame, key: str, text: str, ngram_max: int = 1, min_df: int = 1,
+                   max_features: int | None = None) -> DataFrame:
+    """Vocabulary fitted on training documents (see :func:`vocabulary_from_counts`)."""
+    return vocabulary_from_counts(doc_term_counts(train, key, text, ngram_max), key, min_df, max_features)
+
+
+def bag_of_words_from_counts(counts: DataFrame, key: str, vocab: DataFrame, binary: bool = False) -> DataFrame:
+    """Long form (key, term, index, count) of the known terms; unknown terms are ignored."""
+    known = counts.join(vocab.select("term", "index"), "term")
+    if binary:
+        known = known.withColumn("count", F.lit(1).cast("bigint"))
+    return known.select(key, "term", "index", "count")
+
+
 def bag_of_words(df: DataFrame, key: str, text: str, vocab: DataFrame, ngram_max: int = 1, binary: bool = False) -> DataFrame:
     """Long form (key, term, index, count) of known terms per document; unknown terms are ignored."""
-    terms = doc_terms(df, key, text, ngram_max).select(key, F.explode("terms").alias("term"))
-    counted = terms.join(vocab.select("term", "index"), "term").groupBy(key, "term", "index").agg(F.count(F.lit(1)).alias("count"))
-    if binary:
-        counted = counted.withColumn("count", F.lit(1).cast("bigint"))
-    return counted.select(key, "term", "index", "count")
+    return bag_of_words_from_counts(doc_term_counts(df, key, text, ngram_max), key, vocab, binary)
 
 
-def tfidf(df: DataFrame, key: str, text: str, vocab: DataFrame, n_docs, ngram_max: int = 1,
-          sublinear: bool = False) -> DataFrame:
+def tfidf_from_counts(counts: DataFrame, key: str, vocab: DataFrame, n_docs, sublinear: bool = False) -> DataFrame:
     """Long form (key, term, index, weight): tf * (ln((1 + n) / (1 + df)) + 1), L2-normalised per document.
 
     With ``sublinear`` tf is replaced by 1 + ln(tf). ``n_docs`` is the number of training
     documents (a number or a scalar column).
     """
-    counts = bag_of_words(df, key, text, vocab, ngram_max)
     tf = (F.lit(1.0) + F.log(F.col("count"))) if sublinear else F.col("count").cast("double")
     n = n_docs if isinstance(n_docs, Column) else F.lit(n_docs)
     idf = F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("doc_freq"))) + F.lit(1.0)
-    raw = counts.join(vocab.select("term", "doc_freq"), "term").withColumn("__w", tf * idf)
+    raw = counts.join(vocab.select("term", "index", "doc_freq"), "term").withColumn("__w", tf * idf)
     norm = F.sqrt(F.sum(F.col("__w") * F.col("__w")).over(Window.partitionBy(key)))
     return raw.withColumn("weight", F.col("__w") / norm).filter(F.col("weight") != 0).select(key, "term", "index", "weight")
 
 
+def tfidf(df: DataFrame, key: str, text: str, vocab: DataFrame, n_docs, ngram_max: int = 1,
+          sublinear: bool = False) -> DataFrame:
+    """TF-IDF weights of ``df``'s documents over ``vocab`` (see :func:`tfidf_from_counts`)."""
+    return tfidf_from_counts(doc_term_counts(df, key, text, ngram_max), key, vocab, n_docs, sublinear)
+
+
 def document_vectors(df: DataFrame, key: str, text: str, vectors: DataFrame, dim) -> DataFrame:
     """Mean vector of each document's known space-separated tokens (repeats counted); zeros when none is known."""
     toks = df.select(key, F.explode(tokenize(F.col(text))).alias("word"))

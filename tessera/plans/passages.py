@@ -122,6 +122,16 @@ class AuthorData:
 
     rows: DataFrame
     labels: DataFrame
+    _counts: dict | None = None
+
+    def term_counts(self, ngram_max: int = 1) -> DataFrame:
+        """(passage_id, split, term, count) for all rows, computed and written once per n-gram range."""
+        if self._counts is None:
+            self._counts = {}
+        if ngram_max not in self._counts:
+            counts = tx.doc_term_counts(self.rows, "passage_id", "clean_text", ngram_max, keep=["split"])
+            self._counts[ngram_max] = materialize(counts, self.rows.sparkSession, f"author-terms-{ngram_max}")
+        return self._counts[ngram_max]
 
     @property
     def train(self) -> DataFrame:
@@ -147,11 +157,12 @@ def author_data(df: DataFrame, stopwords: DataFrame) -> AuthorData:
 
 
 def passage_vocabulary_of(data: AuthorData, ngram_max: int = 1, min_df: int = 1, max_features: int | None = None) -> DataFrame:
-    return tx.fit_vocabulary(data.train, "passage_id", "clean_text", ngram_max, min_df, max_features)
+    train = data.term_counts(ngram_max).filter(F.col("split") == "train")
+    return tx.vocabulary_from_counts(train, "passage_id", min_df, max_features)
 
 
 def passage_bag_of_words_of(data: AuthorData, vocab: DataFrame, binary: bool = False) -> DataFrame:
-    return tx.bag_of_words(data.rows, "passage_id", "clean_text", vocab, 1, binary)
+    return tx.bag_of_words_from_counts(data.term_counts(1), "passage_id", vocab, binary)
 
 
 def passage_word_ngrams_of(data: AuthorData) -> DataFrame:
@@ -164,7 +175,7 @@ def passage_tfidf_of(data: AuthorData, ngram_max: int = 1, sublinear: bool = Fal
     """(weights, vocabulary) of the TF-IDF fitted on training rows, for every labelled row."""
     vocab = passage_vocabulary_of(data, ngram_max, min_df, max_features)
     n_train = data.train.select(F.count(F.lit(1))).scalar()
-    weights = tx.tfidf(data.rows, "passage_id", "clean_text", vocab, n_train, ngram_max, sublinear)
+    weights = tx.tfidf_from_counts(data.term_counts(ngram_max), "passage_id", vocab, n_train, sublinear)
     return weights, vocab
 
 
@@ -234,8 +245,13 @@ def naive_bayes_predictions(data: AuthorData, alpha: float = 0.1) -> Predictions
 
 
 def mlp_predictions(data: AuthorData, kind: str, word_vectors: DataFrame | None = None, hidden: int = 100,
-                    max_iter: int = 200, seed: int = 0) -> Predictions:
-    """One-hidden-layer perceptron over 'bow' counts, 'tfidf' weights or 'w2v' mean word vectors."""
+                    max_iter: int = 50, seed: int = 0) -> Predictions:
+    """One-hidden-layer perceptron over 'bow' counts, 'tfidf' weights or 'w2v' mean word vectors.
+
+    The 'bow' and 'tfidf' inputs span the whole training vocabulary and MLlib's perceptron
+    trains on dense blocks, so each L-BFGS iteration costs rows x vocabulary x hidden units;
+    50 iterations (the limit allows up to 200) keep the fit affordable.
+    """
     n_classes = data.labels.count()
     if kind == "w2v":
         vectors = word_vectors if word_vectors is not None else train_word_vectors_of(data)
@@ -251,7 +267,7 @@ def mlp_predictions(data: AuthorData, kind: str, word_vectors: DataFrame | None
             rows = _vector_rows(data, long, "count", size)
         else:
             n_train = data.train.select(F.count(F.lit(1))).scalar()
-            long = tx.tfidf(data.rows, "passage_id", "clean_text", vocab, n_train)
+            long = tx.tfidf_from_counts(data.term_counts(1), "passage_id", vocab, n_train)
             rows = _vector_rows(data, long, "weight", size)
         n_in = size
     rows = rows.cache()
