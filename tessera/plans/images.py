@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import time
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,12 +123,12 @@ def similar_image_pairs(spark: SparkSession, base: str, k: int = 5, cell_size: i
 
     Images are hashed to the nearest of C k-means centres (C grows with the data, about
     ``cell_size`` images per cell). Each image then looks for neighbours only among the images
-    of its ``probes`` nearest cells: an equi-join on cell id, so the candidates per image stay
-    near ``probes * cell_size`` however large the table is, and no all-pairs join is formed.
-    Distances of the candidates are exact; ranks follow them, ties by name.
+    of its ``probes`` nearest cells: rows are grouped by cell, each cell's stored images are
+    scored against the images probing it with numpy in one task, and the k best per image and
+    cell are merged into the final k. Candidates per image stay near ``probes * cell_size``
+    however large the table is, and no all-pairs join is formed. Distances are exact; ranks
+    follow them, ties by name.
     """
-    import numpy as np
-
     rows = usable_table(spark, base).select("image", "vector")
     n = rows.count()
     cells = max(2, min(n, -(-n // cell_size)))
@@ -143,11 +146,30 @@ def similar_image_pairs(spark: SparkSession, base: str, k: int = 5, cell_size: i
             yield pdf
 
     hashed = materialize(rows.mapInPandas(assign, schema), spark, "image-cells")
-    stored = hashed.select(F.col("image").alias("neighbour"), F.col("vector").alias("vb"), F.col("home").alias("cell"))
-    queries = hashed.select("image", F.col("vector").alias("va"), F.explode("near").alias("cell"))
-    pairs = queries.join(stored, "cell").filter(F.col("image") != F.col("neighbour"))
-    exact = pairs.select("image", "neighbour", F.sqrt(squared_distance(F.col("va"), F.col("vb"))).alias("distance"))
-    ranked = exact.withColumn("rank", F.row_number().over(Window.partitionBy("image").orderBy("distance", "neighbour")).cast("int"))
+    stored = hashed.select("image", "vector", F.col("home").alias("cell"), F.lit(True).alias("stored"))
+    probing = hashed.select("image", "vector", F.explode("near").alias("cell"), F.lit(False).alias("stored"))
+    out_schema = "image string, neighbour string, distance double"
+
+    def search(pdf):
+        """Exact distances between a cell's stored images and the images probing it; k best per prober."""
+        base_rows = pdf[pdf["stored"]]
+        queries = pdf[~pdf["stored"]]
+        if base_rows.empty or queries.empty:
+            return pd.DataFrame({"image": [], "neighbour": [], "distance": []})
+        b = np.stack(base_rows["vector"].to_numpy())
+        q = np.stack(queries["vector"].to_numpy())
+        names = base_rows["image"].to_numpy()
+        out = []
+        for qi, name in enumerate(queries["image"].to_numpy()):
+            diff = b - q[qi]
+            exact = np.sqrt((diff * diff).sum(1))
+            keep = names != name
+            order = np.lexsort((names[keep], exact[keep]))[: k]
+            out.extend((name, names[keep][j], float(exact[keep][j])) for j in order)
+        return pd.DataFrame(out, columns=["image", "neighbour", "distance"])
+
+    found = stored.unionByName(probing).groupBy("cell").applyInPandas(search, out_schema)
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("image").orderBy("distance", "neighbour")).cast("int"))
     return ranked.filter(F.col("rank") <= k)
 
 
@@ -219,8 +241,6 @@ def random_search(spark: SparkSession, base: str, trials: int = 5, epochs: int =
     'train' rows of the holdout split and keeps its best validation accuracy. The first trial
     reaching the highest accuracy is chosen.
     """
-    import numpy as np
-
     classes = spark.createDataFrame([(c, i) for i, c in enumerate(IMAGE_CLASSES)], "class string, label int")
     split = image_holdout_split(spark, base).select("image", "split")
     data = usable_embeddings(spark, base).join(split, "image").join(classes, "class")
