@@ -8,7 +8,6 @@ condition on its time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.functions.dates import TRIP_TIME_FORMAT
 from tessera.operators import graph as gr
@@ -242,10 +241,3 @@ def sampled_triangles(spark: SparkSession, base: str, fraction: float = 0.1, see
     g = trip_graph(spark, base)
     return gr.directed_triangles(gr.Graph(g.vertices, sample_rows(g.edges, "trip_id", fraction, seed)))
 
-
-def trip_time_bounds(spark: SparkSession, base: str) -> DataFrame:
-    """Earliest and latest parseable trip start, a quick check of the data's time range."""
-    from tessera.functions.dates import parse_time
-
-    ts = parse_time(F.col("start_date"))
-    return table(spark, base, "trips").agg(F.min(ts).alias("first_start"), F.max(ts).alias("last_start"))
