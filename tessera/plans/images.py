@@ -75,6 +75,20 @@ def image_stratified_split(spark: SparkSession, base: str, test: float = 0.3, se
     return stratified_split(usable_embeddings(spark, base), "image", "class", test, seed).select("image", "class", "split")
 
 
+IMAGE_STRATIFIED_SPLIT_SQL = """
+WITH v AS (SELECT image, class, TRY_CAST(embeddings_str AS DOUBLE[]) AS vec FROM image_embeddings),
+r AS (SELECT image AS k, class AS c, md5('0:' || image) AS h FROM v WHERE len(vec) = 512),
+cls AS (SELECT c, COUNT(*) AS n FROM r GROUP BY c),
+q AS (SELECT c, n, (3 * n) // 10 AS fl, (3 * n) % 10 AS rem FROM cls),
+t AS (SELECT (3 * SUM(n) + 9) // 10 - SUM(fl) AS extra FROM q),
+o AS (SELECT q.*, row_number() OVER (ORDER BY rem DESC, n DESC, c) AS ord FROM q),
+quota AS (SELECT o.c, o.fl + CASE WHEN o.ord <= t.extra THEN 1 ELSE 0 END AS quota FROM o, t)
+SELECT r.k AS image, r.c AS class,
+       CASE WHEN row_number() OVER (PARTITION BY r.c ORDER BY r.h, r.k) <= quota.quota THEN 'test' ELSE 'train' END AS split
+FROM r JOIN quota ON r.c = quota.c
+"""
+
+
 def image_holdout_split(spark: SparkSession, base: str, test: float = 0.2, seed: int = 42) -> DataFrame:
     """Label-blind seeded split of every image; about ``test`` of them are held out."""
     return holdout_split(table(spark, base, "image_embeddings"), "image", test, seed).select("image", "split")

@@ -152,3 +152,7 @@ def test_launch_job_reads_json_feed(spark, tmp_path):
                    env={**os.environ})
     got = rows_of(spark.read.parquet(str(out)))
     assert got == [("https://x.example/a/rocket.png", "rocket.png", 1), ("https://y.example/b/rocket.png", "rocket.png", 1)]
+
+
+def test_stratified_split_matches_duckdb(spark, sf):
+    assert_matches_sql(im.image_stratified_split(spark, sf), im.IMAGE_STRATIFIED_SPLIT_SQL, sf)
