@@ -261,3 +261,23 @@ def read_tagged_files(spark: SparkSession, path: str) -> DataFrame:
 def tagged_sentences_from_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per sentence read directly from tagged-sentence files."""
     return sq.sentences_of(sq.token_lines(read_tagged_files(spark, path)))
+
+
+ENCODE_PAD_SENTENCES_SQL = f"""
+WITH {_TOKENS_SQL.strip()},
+ti AS (SELECT token, CAST(row_number() OVER (ORDER BY COUNT(*) DESC, MIN((file_name, line_no))) + 1 AS INTEGER) AS id
+       FROM tok WHERE split = 'train' GROUP BY token),
+gi AS (SELECT tag, CAST(row_number() OVER (ORDER BY COUNT(*) DESC, MIN((file_name, line_no))) AS INTEGER) AS id
+       FROM tok WHERE split = 'train' GROUP BY tag),
+pad AS (SELECT CAST(floor(quantile_cont(len(tokens), 0.95)) AS INTEGER) AS pl FROM sent WHERE split = 'train'),
+ids AS (SELECT tok.file_name, tok.sentence_no,
+               list(COALESCE(ti.id, 1) ORDER BY tok.line_no) AS t,
+               list(gi.id ORDER BY tok.line_no) FILTER (WHERE gi.id IS NOT NULL) AS g
+        FROM tok LEFT JOIN ti ON tok.token = ti.token LEFT JOIN gi ON tok.tag = gi.tag
+        GROUP BY tok.file_name, tok.sentence_no)
+SELECT file_name, sentence_no,
+       CASE WHEN len(t) <= pl THEN list_concat(t, [0 FOR j IN range(pl - len(t))]) ELSE t[len(t) - pl + 1:] END AS token_ids,
+       CASE WHEN len(COALESCE(g, [])) <= pl THEN list_concat(COALESCE(g, []), [0 FOR j IN range(pl - len(COALESCE(g, [])))])
+            ELSE g[len(g) - pl + 1:] END AS tag_ids
+FROM ids, pad
+"""

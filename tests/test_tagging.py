@@ -93,3 +93,7 @@ def test_reading_files_matches_line_table(spark, tmp_path):
         ("train_x.txt", 1): (["ok"], ["O"], None),
         ("test_y.txt", 0): (["bob", "sat"], ["B-PER", "O"], ["B-PER", "O"]),
     }
+
+
+def test_encode_pad_matches_duckdb(spark, sf):
+    assert_matches_sql(tg.encode_pad_sentences(spark, sf), tg.ENCODE_PAD_SENTENCES_SQL, sf)
