@@ -7,13 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.decontamination import contamination
 from tessera.llm.exact_dedup import exact_groups
+from tessera.llm.pieces import decode_pieces, encode_pieces
 from tessera.llm.simhash import simhash_groups
 from tessera.llm.token_counts import token_counts
 from tessera.llm.token_files import token_digests, write_token_files
+from tessera.llm.toxicity import fit_toxicity, held_out, toxicity_scores
 from tessera.session import new_path, table
 
 CONTEXT_TOKENS = 2048
+TOXIC_FROM = 0.3
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,3 +46,32 @@ def document_exact_groups(spark: SparkSession, base: str) -> DataFrame:
 def document_simhash_groups(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash_groups(table(spark, base, "documents"), shingle=3, max_bits=2)
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones that aren't held out."""
+    docs, labels = table(spark, base, "documents"), table(spark, base, "labels")
+    scores = toxicity_scores(docs, fit_toxicity(docs, labels.where(~held_out("doc_id"))))
+    return scores.select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def document_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """Words of every document that lie in passages shared with the benchmark, and a digest of the items they come from."""
+    found = contamination(table(spark, base, "documents"), table(spark, base, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def encoded_documents(docs: DataFrame, model_file: str) -> DataFrame:
+    """``doc_id``, ``n_pieces``, ``piece_ids`` and ``text``, which is decoded from the ids."""
+    back = decode_pieces(encode_pieces(docs, model_file), model_file)
+    return back.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "text")
+
+
+def document_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """Piece ids of every document and the text they decode to."""
+    return encoded_documents(table(spark, base, "documents"), tokenizer_file("piece_bpe_32k.model"))
