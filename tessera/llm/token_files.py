@@ -53,7 +53,7 @@ def write_token_files(
 
         arrow = None
         for batch in batches:
-            for rows in slices_by_bytes(batch, "_text", 2 * GROUP_IDS):
+            for rows in slices_by_bytes(batch, "_text"):
                 if arrow is None:
                     arrow = pa.schema([
                         ("part", pa.int32()), ("number", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()),
@@ -102,7 +102,7 @@ def token_digests(spark: SparkSession, path: str, id_col: str = "doc_id") -> Dat
 
 def _decoded(spark: SparkSession, path: str, id_col: str, last: str, kind: str) -> DataFrame:
     files = spark.read.parquet(path)
-    # One row per file written; their running total places each file among the others.
+    # One row per file written, so small enough to broadcast; the running total places each file among the others.
     per_part = files.groupBy("part").agg(F.sum("n_ids").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
@@ -127,4 +127,4 @@ def _decoded(spark: SparkSession, path: str, id_col: str, last: str, kind: str)
 
     names = [id_col, "start", "n_tokens", last]
     id_type = files.schema["docs"].dataType.elementType.simpleString()
-    return files.join(offsets, "part").mapInArrow(run, f"`{id_col}` {id_type}, start long, n_tokens long, {last} {kind}")
+    return files.join(F.broadcast(offsets), "part").mapInArrow(run, f"`{id_col}` {id_type}, start long, n_tokens long, {last} {kind}")

@@ -7,6 +7,7 @@ occur again and again, so each distinct one is encoded once and the results are
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tessera.llm.arrow_text import byte_class, distinct_pieces, text_bytes
 
 ASCII_SPACE = byte_class(b" \t\n\v\f\r")
 BATCH_BYTES = 1 << 20
-CACHED_SEGMENTS = 2_000_000
+CACHED_SEGMENTS = 1_500_000
 
 
 def read_vocabulary(spark, path: str) -> bytes:
@@ -58,19 +59,19 @@ class SegmentEncoder:
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
 
-    def _learn(self, segments: list[bytes]) -> None:
-        """Encode new segments in batches of about equal size in bytes."""
+    def _encode(self, segments: list[bytes]) -> list[bytes]:
+        """Encode new segments in batches of about equal size in bytes, and remember them."""
         if len(self.known) + len(segments) > CACHED_SEGMENTS:
             self.known.clear()
-        first, held = 0, 0
+        ids, first, held = [], 0, 0
         for i, segment in enumerate(segments):
             held += len(segment)
             if held >= BATCH_BYTES or i == len(segments) - 1:
-                batch = segments[first : i + 1]
-                coded = self.tokenizer.encode_batch_fast([s.decode() for s in batch], add_special_tokens=False)
-                for s, c in zip(batch, coded):
-                    self.known[s] = np.array(c.ids, np.uint32).tobytes()
+                batch = [s.decode() for s in segments[first : i + 1]]
+                ids += [array("I", c.ids).tobytes() for c in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
                 first, held = i + 1, 0
+        self.known.update(zip(segments, ids))
+        return ids
 
     def segments(self, column: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """Ids of the distinct segments, which of them follow one another, and where each text's segments start."""
@@ -78,12 +79,11 @@ class SegmentEncoder:
         starts = segment_starts(data, offsets)
         distinct, which = distinct_pieces(data, np.diff(np.append(starts, len(data))))
         distinct = distinct.to_pylist()
-        new = [s for s in distinct if s not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_SEGMENTS:
-                new = distinct
-            self._learn(new)
-        return [self.known[s] for s in distinct], which, np.searchsorted(starts, offsets)
+        ids = [self.known.get(s) for s in distinct]
+        new = [i for i, found in enumerate(ids) if found is None]
+        for i, found in zip(new, self._encode([distinct[i] for i in new])):
+            ids[i] = found
+        return ids, which, np.searchsorted(starts, offsets)
 
 
 _ENCODERS: dict[int, SegmentEncoder] = {}
