@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import contamination
 from tessera.llm.exact_dedup import exact_groups
+from tessera.llm.page_text import page_texts
 from tessera.llm.pieces import decode_pieces, encode_pieces
+from tessera.llm.repeated_spans import cut_repeats
 from tessera.llm.simhash import simhash_groups
 from tessera.llm.token_counts import token_counts
 from tessera.llm.token_files import token_digests, write_token_files
@@ -75,3 +77,18 @@ def encoded_documents(docs: DataFrame, model_file: str) -> DataFrame:
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Piece ids of every document and the text they decode to."""
     return encoded_documents(table(spark, base, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The article of every web page as plain text, with its length in characters."""
+    texts = page_texts(table(spark, base, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document is covered by strings of 400 bytes that occur elsewhere, and a digest of the rest."""
+    cut = cut_repeats(table(spark, base, "documents"), span=400, keep_first=False)
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
