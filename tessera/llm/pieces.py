@@ -22,7 +22,9 @@ from tessera.llm.tokenizers import read_vocabulary
 SPACE = "▁".encode()
 # Stands for the space mark inside this module; no UTF-8 text holds this byte.
 MARK = 0xFF
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+# Sorting suffixes takes some hundred bytes of memory per byte of new words.
+SLICE_BYTES = 3 << 20
 
 
 def words_of_keys(data: np.ndarray, count: int) -> list[np.ndarray]:
@@ -220,7 +222,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = piece_coder(model.value)
         for batch in batches:
-            for rows in slices_by_bytes(batch, "_text"):
+            for rows in slices_by_bytes(batch, "_text", SLICE_BYTES):
                 ids, counts = coder.encode(rows.column("_text").to_pylist())
                 ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([rows.column("_id"), pa.ListArray.from_arrays(ends, ids)], names=[id_col, "piece_ids"])
