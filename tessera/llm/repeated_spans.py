@@ -8,7 +8,8 @@ Not every position needs a row. Each window of ``span`` bytes has an anchor: the
 eight bytes hash lowest. It depends on the window's content only, so equal windows have it at the same offset. Neighbouring
 windows mostly share their anchor and form one row, with two hashes: of the bytes that all windows with this anchor
 hold (``core``), and of all bytes they cover (``whole``). A core that occurs once settles the row, and so does a whole
-that occurs twice. What is left, at the edges of repeated passages, is compared window by window.
+that occurs twice. What is left lies at the edges of repeated passages. There the bytes around the core are kept, and the
+row is cut into blocks of ``BLOCK`` windows that are settled in the same way, then into single windows.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from tessera.llm.arrow_text import ragged_take, slices_by_bytes, text_bytes
 from tessera.session import materialize
 
 REACH = 256
+BLOCK = 16
 BASE = 0x9E3779B97F4A7C15 | 1
 SLICE_BYTES = 2 << 20
 PLACE_BITS = np.uint64(28)
@@ -73,7 +75,7 @@ def anchors(data: np.ndarray) -> np.ndarray:
 
 
 def _stretches(docs: DataFrame, span: int) -> DataFrame:
-    """``id``, ``mark``, ``at`` and ``n`` of each run of windows that share an anchor, with ``core`` and ``whole``."""
+    """Each run of ``n`` windows from ``at`` on that share an anchor, ``lead`` bytes further on, with ``core`` and ``whole``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,43 +95,105 @@ def _stretches(docs: DataFrame, span: int) -> DataFrame:
                 text_rows = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("id").take(text_rows), rows.column("mark").take(text_rows), pa.array((first - offsets[text]).astype(np.int32)),
-                     pa.array(n.astype(np.int16)), pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))],
-                    names=["id", "mark", "at", "n", "core", "whole"],
+                     pa.array(n.astype(np.int16)), pa.array((place - first).astype(np.int16)), pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))],
+                    names=["id", "mark", "at", "n", "lead", "core", "whole"],
                 )
 
     schema = T.StructType([
         T.StructField("id", docs.schema["id"].dataType), T.StructField("mark", T.IntegerType()), T.StructField("at", T.IntegerType()),
-        T.StructField("n", T.ShortType()), T.StructField("core", T.LongType()), T.StructField("whole", T.LongType()),
+        T.StructField("n", T.ShortType()), T.StructField("lead", T.ShortType()),
+        T.StructField("core", T.LongType()), T.StructField("whole", T.LongType()),
     ])
     return docs.mapInArrow(run, schema)
 
 
-def _windows(docs: DataFrame, stretches: DataFrame, span: int) -> DataFrame:
-    """A row with the hash of each window of ``stretches``: ``core``, ``window``, ``id``, ``mark``, ``at``."""
+def _edges(docs: DataFrame, stretches: DataFrame, span: int) -> DataFrame:
+    """``stretches`` with ``around``: the bytes of their windows before the core, then those after it."""
+    middle = span - REACH + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices_by_bytes(batch, "text", SLICE_BYTES):
-                data, offsets = text_bytes(rows.column("text"))
-                lists = rows.column("stretches")
-                parts = lists.flatten()
-                text = np.repeat(np.arange(rows.num_rows), lists.value_lengths().to_numpy())
-                at, n = (parts.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-                places, text = ragged_take(at, n), np.repeat(text, n)
-                starts = places + offsets[text]
+            for i in range(batch.num_rows):
+                data, parts = batch.column(2)[i].as_py().encode(), batch.column(3)[i].values
+                at, n, lead = (parts.field(k).to_numpy().astype(np.int64) for k in (0, 1, 2))
+                around = [data[a : a + l] + data[a + l + middle : a + m - 1 + span] for a, m, l in zip(at.tolist(), n.tolist(), lead.tolist())]
+                same = pa.array(np.full(len(at), i))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(parts.field(2).to_numpy(), n)), pa.array(RollingHash(data).of(starts, starts + span).view(np.int64)),
-                     rows.column("id").take(pa.array(text)), rows.column("mark").take(pa.array(text)), pa.array(places.astype(np.int32))],
-                    names=["core", "window", "id", "mark", "at"],
+                    [batch.column(0).take(same), batch.column(1).take(same), *(parts.field(k) for k in range(4)), pa.array(around, pa.binary())],
+                    names=["id", "mark", "at", "n", "lead", "core", "around"],
                 )
 
-    by_text = stretches.groupBy("id", "mark").agg(F.collect_list(F.struct("at", "n", "core")).alias("stretches"))
+    by_text = stretches.groupBy("id", "mark").agg(F.collect_list(F.struct("at", "n", "lead", "core")).alias("stretches"))
     found = docs.join(by_text.withColumnsRenamed({"id": "_id", "mark": "_mark"}), _same_text())
+    fields = [stretches.schema[k] for k in ("id", "mark", "at", "n", "lead", "core")]
+    return found.select("id", "mark", "text", "stretches").mapInArrow(run, T.StructType([*fields, T.StructField("around", T.BinaryType())]))
+
+
+def _parts(edges: DataFrame, block: int) -> DataFrame:
+    """Cut ``edges`` into parts of ``block`` windows, counted from the anchor, with ``core`` and ``whole`` of each part.
+
+    If there is a column ``ranges``, only parts that begin in one of them are made.
+    """
+    ranges = "ranges" in edges.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column("around"))
+            at, n, lead, core = (batch.column(k).to_numpy().astype(np.int64) for k in ("at", "n", "lead", "core"))
+            row = np.repeat(np.arange(len(at)), n)
+            window = ragged_take(np.zeros(len(at), np.int64), n)
+            back = lead[row] - window  # from a window's start to the anchor
+            first = np.flatnonzero((window == 0) | (back % block == block - 1))
+            if ranges:
+                lists = batch.column("ranges")
+                begin = np.repeat(np.cumsum(n) - n - at, lists.value_lengths().to_numpy())
+                change = np.zeros(len(back) + 1, np.int64)
+                np.add.at(change, lists.values.field(0).to_numpy() + begin, 1)
+                np.add.at(change, lists.values.field(1).to_numpy() + begin, -1)
+                first = first[np.cumsum(change)[first] > 0]
+            size = np.minimum(n[row[first]] - window[first], back[first] % block + 1)
+            row, window, back = row[first], window[first], back[first]
+            hashes, start = RollingHash(data), offsets[row] + window
+            salt = core[row].view(np.uint64) + (back // block).astype(np.uint64) * np.uint64(BASE)
+            # What all windows of a full block hold, be this one full or not.
+            inner = hashes.of(start + back % block, start + back % block + REACH - block) * np.uint64(BASE) ^ salt
+            whole = hashes.of(start, start + size - 1 + REACH - 1) ^ (back * 512 + size).astype(np.uint64) * np.uint64(BASE)
+            kept = pa.array(row)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(k).take(kept) for k in ("id", "mark")), pa.array((at[row] + window).astype(np.int32)), pa.array(size.astype(np.int16)),
+                 pa.array(at[row].astype(np.int32)), pa.array(inner.view(np.int64)), pa.array(whole.view(np.int64))],
+                names=["id", "mark", "at", "n", "parent", "core", "whole"],
+            )
+
     schema = T.StructType([
-        T.StructField("core", T.LongType()), T.StructField("window", T.LongType()), T.StructField("id", docs.schema["id"].dataType),
-        T.StructField("mark", T.IntegerType()), T.StructField("at", T.IntegerType()),
+        edges.schema["id"], T.StructField("mark", T.IntegerType()), T.StructField("at", T.IntegerType()), T.StructField("n", T.ShortType()),
+        T.StructField("parent", T.IntegerType()), T.StructField("core", T.LongType()), T.StructField("whole", T.LongType()),
     ])
-    return found.select("id", "mark", "text", "stretches").mapInArrow(run, schema)
+    return edges.mapInArrow(run, schema)
+
+
+def _settle(stretches: DataFrame, extra: str, keep_first: bool) -> tuple[DataFrame, DataFrame]:
+    """Runs of windows known to be repeated, as ``id``, ``mark``, ``at``, ``to``; and the stretches to look into, one of each kind.
+
+    ``stretches`` has only cores that occur more than once.
+    """
+    spark = stretches.sparkSession
+    place = F.struct("id", "mark", "at", "n", extra)
+    firsts = stretches.groupBy("core", "whole").agg(F.min(place).alias("first"), F.count("*").alias("times"))
+    firsts = materialize(firsts, spark, "stretches")
+    repeated = stretches.join(firsts.where("times > 1"), ["core", "whole"])
+    repeated = repeated.where(~place.eqNullSafe(F.col("first"))) if keep_first else repeated
+    mixed = firsts.groupBy("core").agg(F.count("*").alias("wholes")).where("wholes > 1").select("core")
+    return (
+        repeated.select("id", "mark", "at", (F.col("at") + F.col("n")).alias("to")),
+        firsts.join(mixed, "core").select("core", "first.*"),
+    )
+
+
+def _shared(stretches: DataFrame) -> DataFrame:
+    """Those whose core occurs more than once, as a written table."""
+    cores = stretches.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
+    return materialize(stretches.join(cores, "core"), stretches.sparkSession, "stretches")
 
 
 def _same_text() -> Column:
@@ -151,25 +215,16 @@ def cut_repeats(
         raise ValueError(f"span must be at least {REACH + 8}")
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("mark"), F.col(text_col).alias("text"))
-    stretches = _stretches(rows, span)
-    shared = stretches.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
-    shared = materialize(stretches.join(shared, "core"), spark, "stretches")
-
-    place = F.struct("id", "mark", "at", "n")
-    firsts = shared.groupBy("core", "whole").agg(F.min(place).alias("first"), F.count("*").alias("times"))
-    firsts = materialize(firsts, spark, "stretches")
-    is_first = F.struct("id", "mark", "at", "n").eqNullSafe(F.col("first"))
-    repeated = shared.join(firsts.where("times > 1"), ["core", "whole"])
-    repeated = repeated.where(~is_first) if keep_first else repeated
-    runs = repeated.select("id", "mark", "at", (F.col("at") + F.col("n")).alias("to"))
-
-    mixed = firsts.groupBy("core").agg(F.count("*").alias("wholes")).where("wholes > 1").select("core")
-    windows = _windows(rows, firsts.join(mixed, "core").select("core", "first.*"), span)
-    windows = materialize(windows, spark, "windows")
-    classes = windows.groupBy("core", "window").agg(F.min(F.struct("id", "mark", "at")).alias("first"), F.count("*").alias("times"))
-    single = windows.join(classes.where("times > 1"), ["core", "window"])
-    single = single.where(~F.struct("id", "mark", "at").eqNullSafe(F.col("first"))) if keep_first else single
-    runs = runs.union(single.select("id", "mark", "at", (F.col("at") + 1).alias("to")))
+    runs, open_ = _settle(_shared(_stretches(rows, span)), "lead", keep_first)
+    edges = materialize(_edges(rows, open_, span), spark, "edges")
+    blocks, open_ = _settle(_shared(_parts(edges, BLOCK)), "parent", keep_first)
+    # The windows of open blocks, found again through the stretch that each block was cut from.
+    wanted = open_.select("id", "mark", F.col("parent").alias("at"), F.col("at").alias("from"), (F.col("at") + F.col("n")).alias("to"))
+    wanted = wanted.groupBy("id", "mark", "at").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
+    wanted = wanted.withColumnsRenamed({"id": "_id", "mark": "_mark", "at": "_at"})
+    windows = _parts(edges.join(wanted, _same_text() & (F.col("at") == F.col("_at"))).drop("_id", "_mark", "_at"), 1)
+    windows, _ = _settle(_shared(windows), "parent", keep_first)
+    runs = runs.union(blocks).union(windows)
 
     by_text = runs.groupBy("id", "mark").agg(F.collect_list(F.struct("at", "to")).alias("runs"))
     found = rows.join(by_text.withColumnsRenamed({"id": "_id", "mark": "_mark"}), _same_text(), "left")
