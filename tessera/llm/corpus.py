@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import contamination
 from tessera.llm.exact_dedup import exact_groups
+from tessera.llm.near_passages import near_passages
 from tessera.llm.page_text import page_texts
 from tessera.llm.pieces import decode_pieces, encode_pieces
 from tessera.llm.repeated_spans import cut_repeats
@@ -92,3 +93,8 @@ def document_repeats(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_near_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat in another document, with where they do."""
+    return near_passages(table(spark, base, "documents"), min_words=50, similarity=0.8)
