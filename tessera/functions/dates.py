@@ -22,8 +22,3 @@ def parse_time(text: Column, fmt: str = TRIP_TIME_FORMAT) -> Column:
 def epoch_seconds(text: Column, fmt: str = TRIP_TIME_FORMAT) -> Column:
     """Seconds since the epoch of a text timestamp, null when it does not parse."""
     return F.unix_timestamp(parse_time(text, fmt))
-
-
-def seconds_between(a: Column, b: Column, fmt: str = TRIP_TIME_FORMAT) -> Column:
-    """Signed seconds from text time ``a`` to text time ``b``."""
-    return epoch_seconds(b, fmt) - epoch_seconds(a, fmt)

@@ -85,9 +85,3 @@ def whitespace_tokens(col: Column) -> Column:
 def word_tokens(col: Column, min_len: int = 2) -> Column:
     """Lower-cased maximal runs of ``min_len`` or more Unicode word characters."""
     return F.regexp_extract_all(F.lower(col), F.lit("(?U)\\w{%d,}" % min_len), 0)
-
-
-def whole_word_hits(col: Column, word: str) -> Column:
-    """Case-insensitive occurrences of ``word`` with no Unicode word character on either side."""
-    pattern = "(?iU)(?<!\\w)" + _quote_literal(word) + "(?!\\w)"
-    return F.coalesce(F.regexp_count(col, F.lit(pattern)), F.lit(0)).cast("bigint")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 
 def parse_vector(col: Column) -> Column:
-    """``'[0.1, 0.2]'`` to ``array<double>``; null or non-array text gives null."""
-    return F.from_json(col, "array<double>")
+    """``'[0.1, 0.2]'`` to ``array<double>``; null, non-array text and null elements give null."""
+    parsed = F.from_json(col, "array<double>")
+    return F.when(~F.exists(parsed, lambda x: x.isNull()), parsed)
 
 
 def vector_to_columns(col: Column, dim: int, prefix: str = "e") -> list[Column]:
-    """One column per position: ``e0`` ... ``e{dim-1}``."""
-    return [col[i].alias(f"{prefix}{i}") for i in range(dim)]
+    """One column per position: ``e0`` ... ``e{dim-1}``; null past the end of a shorter vector."""
+    return [F.get(col, F.lit(i)).alias(f"{prefix}{i}") for i in range(dim)]
 
 
 def softmax(col: Column) -> Column:
@@ -29,11 +30,6 @@ def argmax(col: Column) -> Column:
     return (F.array_position(col, F.array_max(col)) - 1).cast("int")
 
 
-def dot(a: Column, b: Column) -> Column:
-    """Inner product of two equal-length numeric arrays."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-
-
 def squared_distance(a: Column, b: Column) -> Column:
     """Squared Euclidean distance between two equal-length numeric arrays."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)

@@ -40,13 +40,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--checkpoint")
     parser.add_argument("--servers")
+    parser.add_argument("--multiline", action="store_true", help="each landed file holds one record or array over many lines")
     parser.add_argument("--json", action="store_true", help="INPUT is a folder of landed JSON day folders")
     parser.add_argument("--max-files-per-trigger", type=int)
     args = parser.parse_args(argv)
     spark = get_session(f"traffic-{args.command}")
 
     def raw():
-        return tf.read_landed_json(spark, args.input) if args.json else spark.read.parquet(args.input)
+        return tf.read_landed_json(spark, args.input, args.multiline) if args.json else spark.read.parquet(args.input)
 
     if args.command == "to-parquet":
         tf.json_to_day_parquet(raw(), args.output)

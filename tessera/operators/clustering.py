@@ -13,10 +13,14 @@ from tessera.functions.vectors import to_ml_vector
 
 def kmeans_fit(train: DataFrame, features: str = "features", k: int = 20, seed: int = 42,
                max_iter: int = 100, tol: float = 1e-9) -> KMeansModel:
-    """Fit k-means on ``array<double>`` features; the input is cached for the iterations, then released."""
+    """Fit k-means on ``array<double>`` features; the input is cached for the iterations, then released.
+
+    A fit that stops at ``max_iter`` before the centres settle is done again with twice as many.
+    """
     data = train.select(to_ml_vector(F.col(features)).alias("__v")).persist()
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__v").fit(data)
+        while (model := KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__v").fit(data)).summary.numIter >= max_iter:
+            max_iter *= 2
     finally:
         data.unpersist()
     return model

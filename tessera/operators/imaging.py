@@ -53,7 +53,7 @@ def embed_table(manifest: DataFrame, files: DataFrame, model_fn: Callable[[], Ca
                         try:
                             out_vec[i] = [float(x) for x in model([bytes(pdf["content"].iloc[i])])[0]]
                         except Exception as exc:
-                            out_err[i] = f"{type(exc).__name__}: {exc}"[:500]
+                            out_err[i] = f"{type(exc).__name__}: {exc}"
             yield pd.DataFrame({"class": pdf["class"], "name": names, "embedding": out_vec, "error": out_err})
 
     return joined.mapInPandas(run, schema)

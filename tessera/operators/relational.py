@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import hash_fraction
+from tessera.session import materialize
 
 
 def c(name: str) -> Column:
@@ -21,16 +22,6 @@ def c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def project(df: DataFrame, exprs: Sequence[str | Column] | None = None, renames: dict | None = None) -> DataFrame:
-    """Select and derive columns, then rename; SQL expression strings are allowed."""
-    out = df
-    if exprs:
-        out = out.select(*[F.expr(e) if isinstance(e, str) else e for e in exprs])
-    if renames:
-        out = out.withColumnsRenamed(renames)
-    return out
-
-
 def filter_above(df: DataFrame, col: str, threshold=5) -> DataFrame:
     """Rows whose ``col`` is strictly above ``threshold``; nulls never pass."""
     return df.filter(c(col) > F.lit(threshold))
@@ -41,13 +32,6 @@ def distinct_like(df: DataFrame, col: str, pattern: str = "!% %9%") -> DataFrame
     return df.select(c(col)).filter(c(col).like(pattern)).distinct()
 
 
-def filter_where(df: DataFrame, *predicates: str | Column) -> DataFrame:
-    """Rows meeting every predicate (SQL strings or Columns)."""
-    for p in predicates:
-        df = df.filter(F.expr(p) if isinstance(p, str) else p)
-    return df
-
-
 def fill_missing(df: DataFrame, numeric=0, text: str | None = None, cols: Sequence[str] | None = None) -> DataFrame:
     """Replace null and NaN by ``numeric`` in numeric columns; optionally null text by ``text``."""
     numeric_types = ("int", "bigint", "smallint", "tinyint", "double", "float", "decimal")
@@ -150,11 +134,6 @@ def distinct_count_by(df: DataFrame, key: str, col: str, name: str, descending:
     return out.orderBy(c(key).desc() if descending else c(key).asc())
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Duplicate elimination over ``cols`` (all columns by default)."""
-    return (df.select(*[c(x) for x in cols]) if cols else df).distinct()
-
-
 def label_distribution(df: DataFrame, label: str, by: Sequence[str] = (), count_name: str = "count") -> DataFrame:
     """Count and percentage of each label, within each ``by`` group.
 
@@ -169,50 +148,30 @@ def label_distribution(df: DataFrame, label: str, by: Sequence[str] = (), count_
     return counts.withColumn("percent", F.col(count_name) * 100.0 / total)
 
 
-def sort_rows(df: DataFrame, *keys: str | Column) -> DataFrame:
-    """Total order; pass Columns such as ``F.col('x').desc()`` for descending keys."""
-    return df.orderBy(*[c(k) if isinstance(k, str) else k for k in keys])
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int = 1) -> DataFrame:
     """First ``k`` rows in a total order, planned as a bounded per-partition top-k then a merge."""
     return df.orderBy(*order).limit(k)
 
 
-def limit_rows(df: DataFrame, n: int = 20, order: Sequence[Column] | None = None) -> DataFrame:
-    """Any ``n`` rows, repeatable only when an order is given."""
-    return (df.orderBy(*order) if order else df).limit(n)
-
-
-def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct rows of ``a`` not in ``b``."""
-    return a.subtract(b)
-
-
-def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Positional union without duplicates."""
-    return a.union(b).distinct()
-
-
-def join_on_key(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Inner equi-join keeping one copy of the key columns."""
-    return left.join(right, key, "inner")
-
-
-def keep_members(df: DataFrame, members: DataFrame, key: str, member_key: str | None = None) -> DataFrame:
-    """Rows whose key is in ``members`` (left semi-join)."""
-    m = members.select(c(member_key or key).alias(key)).distinct()
-    return df.join(m, key, "left_semi")
-
-
-def drop_members(df: DataFrame, members: DataFrame, key: str, member_key: str | None = None) -> DataFrame:
-    """Rows whose key is not in ``members`` (left anti-join); null keys are kept."""
-    m = members.select(c(member_key or key).alias(key)).distinct()
-    return df.join(m, key, "left_anti")
-
-
 def run_sql(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
     """Register each keyword argument as a temporary view and run ``text`` over them."""
     for name, frame in tables.items():
         frame.createOrReplaceTempView(name)
     return spark.sql(text)
+
+
+def number_rows(df: DataFrame, name: str, *order: Column) -> DataFrame:
+    """Adds ``name``, the 0-based int position of every row in the given order.
+
+    Rows are sorted in range partitions and numbered there; each partition's rows then start
+    where those before it end. No task sorts the whole table.
+    """
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__at", F.monotonically_increasing_id())
+    placed = materialize(placed, df.sparkSession, "numbered")
+    part = F.shiftright("__at", 33)
+    sizes = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start"))
+    placed = placed.withColumn("__part", part).join(F.broadcast(starts), "__part")
+    position = F.col("__at").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("__start")
+    return placed.withColumn(name, position.cast("int")).drop("__at", "__part", "__start")

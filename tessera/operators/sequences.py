@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import number_rows
+
 # Rows of one group ordered together in one window partition at most.
 DEFAULT_BLOCK = 1 << 16
 
@@ -89,8 +91,8 @@ def fit_index(items: DataFrame, value: str, first_id: int, order_cols: Sequence[
     """
     first = F.min(F.struct(*[F.col(c) for c in order_cols]))
     counted = items.groupBy(value).agg(F.count(F.lit(1)).alias("count"), first.alias("__first"))
-    rank = F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("__first")))
-    return counted.withColumn("id", (rank - 1 + first_id).cast("int")).select(value, "id", "count")
+    ranked = number_rows(counted, "id", F.col("count").desc(), F.col("__first"))
+    return ranked.select(value, (F.col("id") + first_id).cast("int").alias("id"), "count")
 
 
 def pad_or_cut(ids: Column, length: Column) -> Column:

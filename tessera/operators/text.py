@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import md5_unit_vector
 from tessera.functions.text import has_stretch, letters_only, normalize_text, squeeze_repeats, tokenize, word_tokens
+from tessera.operators.relational import number_rows
 
 # Largest member table shipped to executors inside the plan; larger ones are joined.
 LITERAL_LIMIT = 10_000
+# Tokens that one task trains word vectors on.
+TOKENS_PER_TASK = 1_000_000
 
 
 def _small_members(members: DataFrame, col: str) -> list[str] | None:
@@ -126,7 +129,7 @@ def top_k_per_group(counts: DataFrame, group: str, item: str, score: str, k: int
     partition, and only the bucket winners of a group (at most k per bucket) are ranked again.
     """
     order = [F.col(score).desc(), F.col(item)]
-    local = counts.withColumn("__b", F.abs(F.hash(item)) % buckets)
+    local = counts.withColumn("__b", F.pmod(F.hash(item), F.lit(buckets)))
     local = local.withColumn("__r", F.row_number().over(Window.partitionBy(group, "__b").orderBy(*order)))
     winners = local.filter(F.col("__r") <= k).drop("__b", "__r")
     ranked = winners.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("int"))
@@ -213,14 +216,7 @@ def vocabulary_from_counts(counts: DataFrame, key: str, min_df: int = 1, max_fea
     vocab = vocab.filter(F.col("doc_freq") >= min_df)
     if max_features is not None:
         vocab = vocab.orderBy(F.col("term_count").desc(), F.col("term")).limit(max_features)
-    index = F.row_number().over(Window.orderBy("term")) - 1
-    return vocab.withColumn("index", index.cast("int")).select("term", "index", "doc_freq", "term_count")
-
-
-def fit_vocabulary(train: DataFrame, key: str, text: str, ngram_max: int = 1, min_df: int = 1,
-                   max_features: int | None = None) -> DataFrame:
-    """Vocabulary fitted on training documents (see :func:`vocabulary_from_counts`)."""
-    return vocabulary_from_counts(doc_term_counts(train, key, text, ngram_max), key, min_df, max_features)
+    return number_rows(vocab, "index", F.col("term")).select("term", "index", "doc_freq", "term_count")
 
 
 def bag_of_words_from_counts(counts: DataFrame, key: str, vocab: DataFrame, binary: bool = False) -> DataFrame:
@@ -231,11 +227,6 @@ def bag_of_words_from_counts(counts: DataFrame, key: str, vocab: DataFrame, bina
     return known.select(key, "term", "index", "count")
 
 
-def bag_of_words(df: DataFrame, key: str, text: str, vocab: DataFrame, ngram_max: int = 1, binary: bool = False) -> DataFrame:
-    """Long form (key, term, index, count) of known terms per document; unknown terms are ignored."""
-    return bag_of_words_from_counts(doc_term_counts(df, key, text, ngram_max), key, vocab, binary)
-
-
 def tfidf_from_counts(counts: DataFrame, key: str, vocab: DataFrame, n_docs, sublinear: bool = False) -> DataFrame:
     """Long form (key, term, index, weight): tf * (ln((1 + n) / (1 + df)) + 1), L2-normalised per document.
 
@@ -277,7 +268,13 @@ def hashed_word_vectors(words: DataFrame, dim: int = 8) -> DataFrame:
 
 def train_word_vectors(sentences: DataFrame, tokens: str, size: int = 100, window: int = 5, min_count: int = 1,
                        seed: int = 42) -> DataFrame:
-    """Skip-gram word vectors (MLlib Word2Vec) as (word, vector array<float>)."""
-    model = Word2Vec(vectorSize=size, windowSize=window, minCount=min_count, seed=seed, inputCol=tokens,
+    """Skip-gram word vectors (MLlib Word2Vec) as (word, vector array<float>).
+
+    Every array of tokens is one sentence, however long. Training is spread over one task per
+    ``TOKENS_PER_TASK`` tokens; their vectors are averaged after each pass.
+    """
+    longest, total = sentences.agg(F.max(F.size(tokens)), F.sum(F.size(tokens))).first()
+    model = Word2Vec(maxSentenceLength=max(1, longest or 1), numPartitions=1 + (total or 0) // TOKENS_PER_TASK,
+                     vectorSize=size, windowSize=window, minCount=min_count, seed=seed, inputCol=tokens,
                      outputCol="__v").fit(sentences)
     return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))

@@ -192,7 +192,7 @@ def read_word_vectors(spark: SparkSession, path: str) -> DataFrame:
     kept = lines.filter(F.size("__f") == width)
     return kept.select(
         F.col("__f")[0].alias("word"),
-        F.transform(F.slice("__f", 2, F.size("__f") - 1), lambda x: x.cast("float")).alias("vector"),
+        F.transform(F.slice("__f", 2, F.size("__f") - 1), lambda x: x.try_cast("float")).alias("vector"),
     )
 
 

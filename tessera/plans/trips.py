@@ -236,8 +236,10 @@ FROM p p1 JOIN p p2 ON p1.dst = p2.src WHERE p1.src = '{DEFAULT_STATION}'
 """
 
 
-def sampled_triangles(spark: SparkSession, base: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Triangles a < b < c over a repeatable sample of the trips, as a cheaper exploratory query."""
+def sampled_triangles(spark: SparkSession, base: str, fraction: float = 1.0, seed: int = 42) -> DataFrame:
+    """Triangles a < b < c over all trips or, as a cheaper look, over a repeatable ``fraction`` of them."""
     g = trip_graph(spark, base)
+    if fraction >= 1.0:
+        return gr.directed_triangles(g)
     return gr.directed_triangles(gr.Graph(g.vertices, sample_rows(g.edges, "trip_id", fraction, seed)))
 

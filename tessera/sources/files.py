@@ -15,6 +15,24 @@ from pyspark.sql.types import StructType
 from tessera.functions.text import split_field
 
 
+def _storage(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, on any storage that Spark reads."""
+    storage, location = _storage(spark, path)
+    return storage.exists(location) and storage.getFileStatus(location).isDirectory()
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark names files below it, with the storage's scheme."""
+    storage, location = _storage(spark, path)
+    return storage.makeQualified(location).toString()
+
+
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """One row per text line, column ``value``; line ends (LF, CRLF) are removed."""
     return spark.read.text(path)
@@ -68,12 +86,6 @@ def read_parquet(spark: SparkSession, *paths: str, schema: StructType | str | No
     return reader.parquet(*paths)
 
 
-def consolidate_parquet(spark: SparkSession, paths: Sequence[str], dst: str, schema: StructType | str | None = None) -> DataFrame:
-    """Concatenate Parquet datasets into one, keeping duplicates; returns the written dataset."""
-    read_parquet(spark, *paths, schema=schema).write.mode("overwrite").parquet(dst)
-    return spark.read.parquet(dst) if schema is None else spark.read.schema(schema).parquet(dst)
-
-
 def write_partitioned(df: DataFrame, dst: str, partition_col: str) -> None:
     """Write Parquet partitioned by ``partition_col``, replacing only the partitions present in ``df``."""
     (

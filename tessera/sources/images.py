@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.files import full_path
+
 # File endings accepted as images, compared case-insensitively.
 IMAGE_SUFFIX_PATTERN = "(?i)\\.(png|jpg|jpeg)$"
 
@@ -15,7 +16,7 @@ IMAGE_SUFFIX_PATTERN = "(?i)\\.(png|jpg|jpeg)$"
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` with its path relative to ``root``; file contents are not read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path", "length")
-    prefix = os.path.abspath(root).rstrip("/") + "/"
+    prefix = full_path(spark, root).rstrip("/") + "/"
     rel = F.get(F.split(F.col("path"), "\\Q" + prefix + "\\E", 2), 1)
     return files.withColumn("rel_path", rel)
 
@@ -36,8 +37,9 @@ def labelled_file_manifest(spark: SparkSession, root: str, classes: Sequence[str
         (F.size(parts) == 2),
         F.element_at(parts, -1).alias("file"),
     ).toDF("path", "class", "in_images", "in_class", "file")
-    located = located.filter((F.col("in_images") | F.col("in_class")) & F.col("file").rlike(IMAGE_SUFFIX_PATTERN))
+    located = located.filter(F.col("in_images") | F.col("in_class"))
     has_images = located.groupBy("class").agg(F.max(F.col("in_images").cast("int")).alias("has_images"))
     class_table = spark.createDataFrame([(c, i) for i, c in enumerate(classes)], "class string, label int")
+    located = located.filter(F.col("file").rlike(IMAGE_SUFFIX_PATTERN))
     kept = located.join(has_images, "class").filter(F.col("in_images") == (F.col("has_images") == 1))
     return kept.join(class_table, "class").select("path", "label")

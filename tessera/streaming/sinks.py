@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.json import encode_json
+from tessera.sources.files import is_folder
 
 
 def _trigger(writer, trigger: str | None):
@@ -54,6 +55,8 @@ def run_to_final_state(spark: SparkSession, stream: DataFrame, keys: Sequence[st
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if not is_folder(spark, out):
+        return spark.createDataFrame([], stream.schema)
     return final_state(spark, out, keys, mode)
 
 
@@ -96,16 +99,3 @@ def publish_batch(df: DataFrame, topic: str, servers: str | None = None, key: st
         msgs.select("key", "value", F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
                     F.lit(None).cast("long").alias("offset"), F.current_timestamp().alias("timestamp")
                     ).write.mode("append").parquet(topic)
-
-
-def run_stream(stream: DataFrame, sink: str = "console", mode: str = "append", trigger: str | None = None,
-               checkpoint: str | None = None, options: dict | None = None) -> StreamingQuery:
-    """Start ``stream`` on a named sink (console, memory, parquet, ...) in the given output mode."""
-    writer = stream.writeStream.format(sink).outputMode(mode)
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    if trigger:
-        writer = _trigger(writer, trigger)
-    return writer.start()

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.sources.files import is_folder
+
 # Columns of a message in a file-backed topic, as the Kafka source presents them.
 MESSAGE_SCHEMA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
 
@@ -28,7 +30,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str, fmt: s
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
