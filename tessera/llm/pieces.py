@@ -22,9 +22,9 @@ from tessera.llm.tokenizers import read_vocabulary
 SPACE = "▁".encode()
 # Stands for the space mark inside this module; no UTF-8 text holds this byte.
 MARK = 0xFF
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 # Sorting suffixes takes some hundred bytes of memory per byte of new words.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 3 << 19
 
 
 def words_of_keys(data: np.ndarray, count: int) -> list[np.ndarray]:
@@ -226,6 +226,9 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
                 ids, counts = coder.encode(rows.column("_text").to_pylist())
                 ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([rows.column("_id"), pa.ListArray.from_arrays(ends, ids)], names=[id_col, "piece_ids"])
+        # Workers live on and serve other stages; they needn't hold this one's words.
+        coder.known.clear()
+        pa.default_memory_pool().release_unused()
 
     schema = T.StructType([
         T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("piece_ids", T.ArrayType(T.IntegerType())),
