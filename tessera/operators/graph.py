@@ -267,6 +267,34 @@ def strict_suspicious_moves(g: Graph, entity: str, trip_id: str, start: str, end
     )
 
 
+def successive_paths(g: Graph, entity: str, edge_id: str, start: str, fmt: str, weight: str, vertex_city: str) -> DataFrame:
+    """Paths of two or three edges that one entity took in direct succession, each starting where the last one ended.
+
+    Edges without a readable ``start`` are left out before edges are put in order; ties go by ``edge_id``. Every vertex on
+    a path must exist. Gives the first edge's id, ``hops``, the entity, and arrays of edge ids, weights (nulls kept),
+    vertices and their cities; ``closed`` tells that the path ends where it began.
+    """
+    cities = g.vertices.groupBy("id").agg(F.min(F.col(f"`{vertex_city}`")).alias("city"))
+    timed = g.edges.withColumn("s", epoch_seconds(F.col(start), fmt)).filter(F.col("s").isNotNull())
+    timed = timed.select(F.col(entity).alias("k"), F.col(edge_id).alias("e"), "s", "src", "dst", F.col(weight).alias("w"))
+    two = next_in_sequence(timed, "k", "s", "e", ["src", "dst", "w"]).filter(F.col("dst") == F.col("next_src"))
+    for vertex in ("src", "dst", "next_dst"):
+        two = two.join(cities.select(F.col("id").alias(vertex), F.col("city").alias(f"city_{vertex}")), vertex)
+    two = two.select(
+        "k", F.array("e", "next_e").alias("edges"), F.array("w", "next_w").alias("weights"),
+        F.array("src", "dst", "next_dst").alias("vertices"), F.array("city_src", "city_dst", "city_next_dst").alias("cities"),
+    )
+    # A path of three is two paths of two that share their middle edge.
+    last = two.select(F.col("edges")[0].alias("shared"), *(F.element_at(c, -1).alias(f"last_{c}") for c in ("edges", "weights", "vertices", "cities")))
+    three = two.join(last, F.col("edges")[1] == F.col("shared")).select(
+        "k", *(F.array_append(c, F.col(f"last_{c}")).alias(c) for c in ("edges", "weights", "vertices", "cities"))
+    )
+    return two.union(three).select(
+        F.col("edges")[0].alias(f"first_{edge_id}"), F.size("edges").alias("hops"), F.col("k").alias(entity), "edges", "weights",
+        "vertices", "cities", (F.col("vertices")[0] == F.element_at("vertices", -1)).alias("closed"),
+    )
+
+
 def directed_triangles(g: Graph, both_ways: bool = False) -> DataFrame:
     """Distinct vertex triples (a, b, c) with edges a->b, b->c and c->a.
 

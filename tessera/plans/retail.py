@@ -18,6 +18,7 @@ from tessera.operators import clustering as km
 from tessera.operators.features import feature_pipeline, fit_transform
 from tessera.operators.relational import fill_missing, split_by_time
 from tessera.session import table
+from tessera.sources.files import read_csv
 
 # First instant of the test period (UTC).
 TIME_CUTOFF = "2010-12-13 00:00:00"
@@ -25,6 +26,17 @@ NUMERIC = ["quantity", "unit_price", "customer_id"]
 LINE_COLUMNS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country"]
 
 
+LINE_SCHEMA = (
+    "invoice_no string, stock_code string, description string, quantity int, invoice_date timestamp, "
+    "unit_price double, customer_id double, country string"
+)
+
+
+def retail_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """All daily CSV files ``<root>/<day>/*.csv`` with a header as one table, with one type per column over all files."""
+    return read_csv(spark, f"{root}/*/*.csv", LINE_SCHEMA)
+
+
 def retail_prepared_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every line, numbers null or NaN set to 0, plus the English weekday name of the invoice date."""
     lines = table(spark, base, "retail_lines").select(*LINE_COLUMNS)

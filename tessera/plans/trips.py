@@ -243,3 +243,30 @@ def sampled_triangles(spark: SparkSession, base: str, fraction: float = 1.0, see
         return gr.directed_triangles(g)
     return gr.directed_triangles(gr.Graph(g.vertices, sample_rows(g.edges, "trip_id", fraction, seed)))
 
+
+def bike_trip_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Paths of two or three trips that one bike rode directly after each other, with the stations and cities they pass."""
+    paths = gr.successive_paths(trip_graph(spark, base), "bike_id", "trip_id", "start_date", TRIP_TIME_FORMAT, "duration", "landmark")
+    return paths.withColumnsRenamed({"edges": "trip_ids", "weights": "durations", "vertices": "stations"})
+
+
+BIKE_TRIP_PATHS_SQL = """
+WITH timed AS (
+    SELECT *, try_strptime(start_date, '%m/%d/%Y %H:%M') AS t FROM trips
+), ordered AS (
+    SELECT bike_id, trip_id, duration, start_station AS a, end_station AS b,
+           lead(trip_id) OVER w AS id2, lead(duration) OVER w AS d2, lead(start_station) OVER w AS a2, lead(end_station) OVER w AS b2,
+           lead(trip_id, 2) OVER w AS id3, lead(duration, 2) OVER w AS d3, lead(start_station, 2) OVER w AS a3, lead(end_station, 2) OVER w AS b3
+    FROM timed WHERE t IS NOT NULL WINDOW w AS (PARTITION BY bike_id ORDER BY t, trip_id)
+), paths AS (
+    SELECT o.*, s1.landmark AS c1, s2.landmark AS c2, s3.landmark AS c3
+    FROM ordered o JOIN stations s1 ON s1.name = a JOIN stations s2 ON s2.name = b JOIN stations s3 ON s3.name = b2
+    WHERE b = a2
+)
+SELECT trip_id AS first_trip_id, 2 AS hops, bike_id, [trip_id, id2] AS trip_ids, [duration, d2] AS durations,
+       [a, b, b2] AS stations, [c1, c2, c3] AS cities, a = b2 AS closed
+FROM paths
+UNION ALL
+SELECT trip_id, 3, bike_id, [trip_id, id2, id3], [duration, d2, d3], [a, b, b2, b3], [c1, c2, c3, s4.landmark], a = b3
+FROM paths JOIN stations s4 ON s4.name = b3 WHERE b2 = a3
+"""

@@ -22,6 +22,7 @@ CASES = [
     (tp.directed_triangles, tp.DIRECTED_TRIANGLES_SQL),
     (tp.directed_triangles_both_ways, tp.DIRECTED_TRIANGLES_BOTH_WAYS_SQL),
     (tp.two_hop_paths, tp.TWO_HOP_PATHS_SQL),
+    (tp.bike_trip_paths, tp.BIKE_TRIP_PATHS_SQL),
 ]
 
 
