@@ -245,12 +245,11 @@ def naive_bayes_predictions(data: AuthorData, alpha: float = 0.1) -> Predictions
 
 
 def mlp_predictions(data: AuthorData, kind: str, word_vectors: DataFrame | None = None, hidden: int = 100,
-                    max_iter: int = 50, seed: int = 0) -> Predictions:
-    """One-hidden-layer perceptron over 'bow' counts, 'tfidf' weights or 'w2v' mean word vectors.
+                    max_iter: int = 200, seed: int = 0) -> Predictions:
+    """One-hidden-layer perceptron over 'bow' counts, 'presence' of words, 'tfidf' weights or 'w2v' mean word vectors.
 
-    The 'bow' and 'tfidf' inputs span the whole training vocabulary and MLlib's perceptron
-    trains on dense blocks, so each L-BFGS iteration costs rows x vocabulary x hidden units;
-    50 iterations (the limit allows up to 200) keep the fit affordable.
+    All but 'w2v' span the whole training vocabulary and MLlib's perceptron trains on dense blocks, so each L-BFGS
+    iteration costs rows x vocabulary x hidden units. The fit ends when the loss stops falling, or after ``max_iter``.
     """
     n_classes = data.labels.count()
     if kind == "w2v":
@@ -262,8 +261,8 @@ def mlp_predictions(data: AuthorData, kind: str, word_vectors: DataFrame | None
     else:
         vocab = passage_vocabulary_of(data)
         size = vocab.count()
-        if kind == "bow":
-            long = passage_bag_of_words_of(data, vocab)
+        if kind in ("bow", "presence"):
+            long = passage_bag_of_words_of(data, vocab, binary=kind == "presence")
             rows = _vector_rows(data, long, "count", size)
         else:
             n_train = data.train.select(F.count(F.lit(1))).scalar()
@@ -276,6 +275,19 @@ def mlp_predictions(data: AuthorData, kind: str, word_vectors: DataFrame | None
     return Predictions(_named(pred, data), seconds)
 
 
+def author_presence_predictions(data: AuthorData, report: str | None = None) -> DataFrame:
+    """Author of every train and test passage, predicted from which words it holds; fitted until the loss stops falling.
+
+    Precision, recall and F1 per author and ``split`` are written to ``report``, by default a new work folder.
+    """
+    spark = data.rows.sparkSession
+    rows = mlp_predictions(data, "presence", hidden=50, max_iter=1000).rows.select("passage_id", "split", "author", "predicted")
+    rows = materialize(rows, spark, "author-presence")
+    train, test = (classification_report_of(rows.where(F.col("split") == part)).withColumn("split", F.lit(part)) for part in ("train", "test"))
+    train.union(test).write.parquet(report or new_path(spark, "author-presence-report"))
+    return rows
+
+
 def classification_report_of(pred: DataFrame) -> DataFrame:
     return ev.classification_report(pred, "author", "predicted")
 
