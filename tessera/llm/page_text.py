@@ -2,8 +2,9 @@
 
 Markup is stripped to lines, one per block of the page, and the lengths of lines are summed over a sliding window. Where
 the sum surges past a threshold the main text begins, and where it dives to nothing the text ends; everything between the
-two stays, short lines too. Menus, forms, adverts and the like count as empty lines, so the sum dives at them. A page that
-marks its article says itself where the surge and dive are: adverts inside it leave no gap, and text outside is left out.
+two stays, short lines too. Menus, forms, adverts and the like count as empty lines, so the sum dives at them. An article
+mark is a hint: the sum dives at its edges and not inside, but text in and outside it has to surge alike, as pages also mark
+comments and teasers as articles.
 """
 
 from __future__ import annotations
@@ -29,23 +30,26 @@ BOILERPLATE = re.compile(
     r"nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|recommended|related|replies|share|sharing|sidebar|"
     r"social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.I,
 )
+# Blocks that may hold articles of their own, which are no more the page's main text than the rest of the block.
+ASIDE = re.compile(r"(?:^|[\s_-])(?:comments?|promo|recommended|related|replies|sidebar|sponsor(?:ed)?|widget)(?:$|[\s_-])", re.I)
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
 
 
 class PageLines(HTMLParser):
-    """Collects ``lines``: text, length outside links, and whether inside an article; None where something was left out."""
+    """Collects ``lines``: text, length outside links, and the number of the article it is in or 0; None where something was left out."""
 
-    def __init__(self):
+    def __init__(self, unclosed: bool = False):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool] | None] = []
+        self.lines: list[tuple[str, int, int] | None] = []
         self.parts: list[str] = []
-        self.linked = self.links = self.articles = 0
+        self.linked = self.links = self.articles = self.marked = 0
         self.skipped, self.depth = "", 0
+        self.unclosed, self.aside, self.passed = unclosed, False, False
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, max(0, len(text) - self.linked), self.articles > 0))
+            self.lines.append((text, max(0, len(text) - self.linked), self.marked if self.articles else 0))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -54,6 +58,9 @@ class PageLines(HTMLParser):
             # An unclosed menu or advert ends where the article begins.
             if not (tag in ARTICLE or tag == "body") or self.skipped in ARTICLE:
                 return
+            if tag == "article" and self.aside and not self.unclosed:
+                self.passed = True
+                return
             self.skipped = ""
         if tag not in INLINE:
             self.end_line()
@@ -63,10 +70,14 @@ class PageLines(HTMLParser):
         left_out = tag in DROPPED or (tag == "header" and not self.articles) or role in ROLES
         if tag not in ARTICLE and tag not in ("body", "html"):
             left_out |= bool(BOILERPLATE.search(names)) or "hidden" in named or named.get("aria-hidden") == "true"
+        elif tag == "article":
+            left_out |= any(ASIDE.fullmatch(name) for name in names.split())
         if left_out and tag not in VOID:
             self.skipped, self.depth = tag, 1
+            self.aside = tag == "aside" or role == "complementary" or bool(ASIDE.search(names))
             if not self.articles:
                 self.lines.append(None)
+        self.marked += tag in ARTICLE and not left_out and not self.articles
         self.articles += tag in ARTICLE and not left_out
         self.links += tag == "a" and not left_out
 
@@ -109,19 +120,28 @@ def between_surge_and_dive(lengths: list[int], window: int = WINDOW, surge: int
     return kept or [max(((a, b) for a, b, _ in stretches), key=lambda s: sum(lengths[s[0] : s[1]]))]
 
 
-def main_text(html: str | None) -> str:
-    """The page's article as text: blocks in order, joined by a space. Empty if there is none."""
-    page = PageLines()
-    page.feed(html or "")
+def read_lines(html: str, unclosed: bool = False) -> list[tuple[str, int, int] | None]:
+    """The page's lines; with ``unclosed``, an article also ends the comments or sidebar it is in."""
+    page = PageLines(unclosed)
+    page.feed(html)
     page.close()
     page.end_line()
-    if any(line and line[2] for line in page.lines):
-        return " ".join(line[0] for line in page.lines if line and line[2])
-    lines, lengths = [], []
-    for line in page.lines:
-        lines += [""] * WINDOW if line is None else [line[0]]
-        # Lines that are mostly links, as in menus, count as empty.
-        lengths += [0] * WINDOW if line is None else [line[1] if 2 * line[1] > len(line[0]) else 0]
+    # A sidebar that is never closed doesn't hold the articles after it.
+    return read_lines(html, True) if page.skipped and page.passed and not unclosed else page.lines
+
+
+def main_text(html: str | None) -> str:
+    """The page's main text: blocks in order, joined by a space. Empty if there is none."""
+    lines, lengths, inside = [], [], 0
+    for line in read_lines(html or ""):
+        if line is None or line[2] != inside:
+            lines += [""] * WINDOW
+            lengths += [0] * WINDOW
+        if line is not None:
+            text, own, inside = line
+            lines.append(text)
+            # Lines that are mostly links, as in menus, count as empty, but don't end an article.
+            lengths.append(max(own if 2 * own > len(text) else 0, inside > 0))
     return " ".join(x for a, b in between_surge_and_dive(lengths) for x in lines[a:b] if x)
 
 

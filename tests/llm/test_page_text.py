@@ -40,3 +40,11 @@ def test_sample_pages(spark, sf):
         article = re.search(r"<article>(.*?)</article>", r.html, re.S)[1]
         want[r.page_id] = " ".join(html.unescape(re.sub(r"</?(?:p|h1|br)>", "\n", article).replace("<b>", "")).split())
     assert {r.page_id: r.text for r in page_texts(pages).collect()} == want
+
+
+def test_main_text_outside_article_marks():
+    teaser = "<article><h3><a href=1>Another story</a></h3><p>Read on.</p></article>"
+    for rest in (f"<div class='comments'><article><p>{LONG} So true!</p></article></div>", f"<article class='comment'><p>{LONG} So true!</p></article>",
+                 f"<aside><article><p>{LONG}</p></article></aside>", teaser * 3):
+        assert main_text(f"<body><div><h1>Title</h1><p>{LONG}</p><p>Yes.</p></div>{rest}</body>") == f"Title {LONG} Yes."
+    assert main_text(f"<div class='sidebar'>never closed<article><p>{LONG}</p></article>") == LONG
