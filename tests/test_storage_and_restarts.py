@@ -29,6 +29,16 @@ def test_traffic_chain_counts_each_day_once(spark, tiny):
     assert first < whole == total(traffic.files_to_window_counts(spark, raw, work))
 
 
+def test_traffic_chain_counts_files_that_land_later_in_a_day(spark, tiny):
+    raw = spark.read.parquet(f"{tiny}/sensor_records.parquet").withColumn("hour", F.pmod("record_id", F.lit(2)))
+    raw = raw.withColumn("source_file", F.format_string("20240501/20240501_%02d.json", F.col("hour") * 10 + 8)).drop("hour")
+    work = new_path(spark, "chain")
+    counts = lambda df: sorted(tuple(r) for r in df.select("window_start", F.coalesce("vehicle_class", F.lit("")), "count").collect())
+    noon = counts(traffic.files_to_window_counts(spark, raw.where("source_file LIKE '%_08.json'"), work))
+    whole = counts(traffic.files_to_window_counts(spark, raw, new_path(spark, "chain")))
+    assert noon != whole == counts(traffic.files_to_window_counts(spark, raw, work))
+
+
 def test_folder_tables_stream_by_uri(spark, tiny, tmp_path):
     table = spark.read.parquet(f"{tiny}/trips.parquet")
     folder = f"file:{tmp_path}/trips.parquet"
