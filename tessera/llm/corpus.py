@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.collocations import collocations
 from tessera.llm.decontamination import contamination
 from tessera.llm.exact_dedup import exact_groups
 from tessera.llm.near_passages import near_passages
 from tessera.llm.page_text import page_texts
 from tessera.llm.pieces import decode_pieces, encode_pieces
+from tessera.llm.quality import quality_verdicts
 from tessera.llm.repeated_spans import cut_repeats
 from tessera.llm.simhash import simhash_groups
 from tessera.llm.token_counts import token_counts
@@ -98,3 +100,13 @@ def document_repeats(spark: SparkSession, base: str) -> DataFrame:
 def document_near_passages(spark: SparkSession, base: str) -> DataFrame:
     """Passages of 50 words or more that nearly repeat in another document, with where they do."""
     return near_passages(table(spark, base, "documents"), min_words=50, similarity=0.8)
+
+
+def document_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words of each language."""
+    return collocations(table(spark, base, "documents"), longest=5, least=100, top=2000)
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Text statistics of every document, and whether it is kept as ordinary for its language and source."""
+    return quality_verdicts(table(spark, base, "documents"))
