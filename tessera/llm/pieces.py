@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tessera.llm.arrow_text import distinct_pieces, ragged_take, slices_by_bytes
+from tessera.llm.arrow_text import distinct_pieces, ragged_take, slices_by_bytes, text_bytes
 from tessera.llm.tokenizers import read_vocabulary
 
 SPACE = "▁".encode()
@@ -25,6 +25,7 @@ MARK = 0xFF
 CACHED_WORDS = 250_000
 # Sorting suffixes takes some hundred bytes of memory per byte of new words.
 SLICE_BYTES = 3 << 19
+SLICE_IDS = 1 << 18
 
 
 def words_of_keys(data: np.ndarray, count: int) -> list[np.ndarray]:
@@ -73,8 +74,7 @@ class PieceCoder:
         width = -(-int(self.sizes.max()) // 8)
         self.low = self._keys([p for _, _, p in pieces], width, b"\0")
         self.high = self._keys([p for _, _, p in pieces], width, b"\xff")
-        self.pool = np.frombuffer(b"".join(self.surface), np.uint8)
-        self.lengths = np.array([len(s) for s in self.surface])
+        self.surfaces = pa.array(self.surface, pa.large_binary())
         self.known: dict[bytes, bytes] = {}
 
     @staticmethod
@@ -191,13 +191,10 @@ class PieceCoder:
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """Texts of runs of ``counts`` ids. Bytes that aren't UTF-8 become U+FFFD."""
-        lengths = self.lengths[ids]
-        starts = np.cumsum(self.lengths) - self.lengths
-        data = self.pool[ragged_take(starts[ids], lengths)].tobytes()
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        ends = total[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        data, offsets = text_bytes(self.surfaces.take(pa.array(ids)))
+        ends = offsets[np.concatenate([[0], np.cumsum(counts)])].tolist()
         # The space that encoding puts before a text goes again.
-        return [data[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
+        return [data[a:b].tobytes().decode(errors="replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
 
 
 _CODERS: dict[int, PieceCoder] = {}
@@ -236,6 +233,17 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     return docs.select(docs[id_col].alias("_id"), docs[text_col].alias("_text")).mapInArrow(run, schema)
 
 
+def slices_by_ids(batch: pa.RecordBatch, ids_col: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``SLICE_IDS`` ids, one row at least."""
+    total = np.cumsum(batch.column(ids_col).value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < batch.num_rows:
+        done = total[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(total, done + SLICE_IDS, side="right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "piece_ids", text_col: str = "text") -> DataFrame:
     """``encoded`` with ``text_col``, the text that its array of ids stands for; null and empty arrays give empty text."""
     model = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(encoded.sparkSession, model_file))
@@ -243,10 +251,12 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "piece_ids
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = piece_coder(model.value)
         for batch in batches:
-            ids = batch.column(ids_col)
-            counts = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            texts = coder.decode(ids.flatten().to_numpy(zero_copy_only=False), counts)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text_col])
+            for rows in slices_by_ids(batch, ids_col):
+                ids = rows.column(ids_col)
+                counts = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                texts = coder.decode(ids.flatten().to_numpy(zero_copy_only=False), counts)
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=[*rows.schema.names, text_col])
+        pa.default_memory_pool().release_unused()
 
     schema = T.StructType([*encoded.schema.fields, T.StructField(text_col, T.StringType())])
     return encoded.mapInArrow(run, schema)
