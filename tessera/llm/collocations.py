@@ -2,12 +2,12 @@
 
 Every slice of the corpus becomes count transducers: automata that read a phrase word by word, with the number of its
 occurrences as the weight of the state it leads to. They are built from the slice's sorted n-grams, as an n-gram only adds
-the states that it doesn't share with the one before. Transducers of the same first word are then united in ranges of
-first words, adding up the weights. The counts of a phrase's parts come from joining its cuts with the united weights.
+the states that it doesn't share with the one before. Transducers are cut and united by ranges of first words, adding up
+the weights. The counts of a phrase's parts come from joining its cuts with the united weights.
 
-A phrase can only be frequent if its words, and its pairs of neighbouring words, are. So words are counted first, then pairs
-of frequent words, then longer phrases made of frequent pairs. Both tests use filters of fixed size, which may let a rare
-phrase through to be counted but never hold a frequent one back.
+A phrase can only be frequent if its words, and its pairs of neighbouring words, are. So words are counted first, then the
+hashes of pairs of frequent words, and only runs of frequent pairs become transducers. Both tests use filters of fixed size,
+which may let a rare phrase through to be counted but never hold a frequent one back.
 """
 
 from __future__ import annotations
@@ -27,11 +27,15 @@ from tessera.session import materialize
 
 BREAKS = byte_class(b".,;:!?\n\x0b\x0c\r")
 WORD_BYTES = ~(BREAKS | byte_class(b" \t"))
-# First words with more occurrences than this are united in parts by second word, so that no transducer outgrows a task.
-# Past MAX_PARTS times as many words in the corpus the parts grow instead, which bounds the list of such words.
-PART = 1_000_000
-MAX_PARTS = 1 << 20
+# Transducers are united in ranges of about this many words of the corpus, and first words with more occurrences in parts by
+# second word, so that no range outgrows a task. Small corpora have MIN_RANGES. Past MAX_RANGES the ranges grow instead,
+# which bounds the list of very common words.
+RANGE_WORDS = 4_000_000
+MIN_RANGES, MAX_RANGES = 1 << 6, 1 << 20
 SALTS = 64
+# Pairs are counted by the first 34 bits of their hash: in as many ranges as the first twelve give, each with a table of
+# counters that has the same size for every corpus.
+RANGE_BITS, SLOT_BITS = 12, 22
 
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -91,27 +95,71 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def phrase_filter(phrases: DataFrame) -> np.ndarray:
-    """A bit for each phrase (columns ``lang`` and ``words``, of one or two words), however many there are."""
+def word_filter(words: DataFrame) -> np.ndarray:
+    """A bit for each word (columns ``lang`` and ``words``), however many there are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang = hashed(batch.column("lang"))
-            parts = [p.split(" ") for p in batch.column("words").to_pylist()]
-            total = mixed(lang, hashed(pa.array([p[0] for p in parts], pa.string())))
-            if parts and len(parts[0]) == 2:
-                total = mixed(total, mixed(lang, hashed(pa.array([p[1] for p in parts], pa.string()))))
+            total = mixed(hashed(batch.column("lang")), hashed(batch.column("words")))
             yield pa.RecordBatch.from_arrays([pa.array(total.view(np.int64))], names=["print"])
 
-    return fingerprint_filter(phrases.select("lang", "words").mapInArrow(run, "print long"))
+    return fingerprint_filter(words.select("lang", "words").mapInArrow(run, "print long"))
 
 
-def slice_transducers(docs: DataFrame, longest: int, allowed, parts) -> DataFrame:
-    """Count transducers of every slice of ``docs``, one row for each first word (``head``).
+def pair_slots(hashes: np.ndarray) -> np.ndarray:
+    """The counter of every pair of neighbours among words with these hashes."""
+    return mixed(hashes[:-1], hashes[1:]) >> np.uint64(64 - RANGE_BITS - SLOT_BITS)
 
-    ``depth``, ``word`` and ``weight`` list the states below the first word, each followed by the states that it leads to.
-    ``allowed`` is the broadcast filter of words (if ``longest`` is 2) or of pairs of words; ``parts`` are the broadcast
-    very common first words of each language, with the number of parts they are dealt to.
+
+def pair_filter(docs: DataFrame, allowed, least: int) -> np.ndarray:
+    """A bit for each pair of ``allowed`` words with at least ``least`` occurrences, and for pairs that share its counter."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices_by_bytes(batch, "text"):
+                text = Words(rows)
+                hashes = text.hashes()
+                known = passes(allowed.value, hashes)
+                slots = np.sort(pair_slots(hashes)[text.linked & known[1:] & known[:-1]])
+                ends = np.searchsorted(slots, np.arange(1, (1 << RANGE_BITS) + 1, dtype=np.uint64) << np.uint64(SLOT_BITS))
+                held = np.flatnonzero(np.diff(ends, prepend=0))
+                offsets = pa.array(np.concatenate([[0], ends[held]]).astype(np.int32))
+                within = (slots & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(held.astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(within))], names=["range", "slots"]
+                )
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, counts = None, np.zeros(1 << SLOT_BITS, np.int64)
+
+        def frequent() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array((now << SLOT_BITS) + np.flatnonzero(counts >= least))], names=["print"])
+
+        for batch in batches:
+            lists = batch.column("slots")
+            offsets, slots = lists.offsets.to_numpy(), lists.values.to_numpy()
+            ranges = batch.column("range").to_numpy()
+            edges = np.flatnonzero(np.diff(ranges, prepend=-1)).tolist()
+            for first, last in zip(edges, [*edges[1:], len(ranges)]):
+                if now is not None and now != ranges[first]:
+                    yield frequent()
+                    counts[:] = 0
+                now = int(ranges[first])
+                slot, n = np.unique(slots[offsets[first] : offsets[last]], return_counts=True)
+                counts[slot] += n
+        if now is not None:
+            yield frequent()
+
+    pairs = docs.mapInArrow(count, "range int, slots array<int>")
+    return fingerprint_filter(pairs.repartition("range").sortWithinPartitions("range").mapInArrow(total, "print long"))
+
+
+def slice_transducers(docs: DataFrame, longest: int, allowed, parts, ranges: int) -> DataFrame:
+    """Count transducers of every slice of ``docs``, one row for each language and range of first words.
+
+    ``depth``, ``word`` and ``weight`` list the states, each followed by those that it leads to. ``allowed`` is the
+    broadcast filter of pairs of words; ``parts`` are the broadcast very common first words of each language, with the
+    number of parts they are dealt to.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,11 +169,7 @@ def slice_transducers(docs: DataFrame, longest: int, allowed, parts) -> DataFram
 
     def build(text: Words) -> Iterator[pa.RecordBatch]:
         hashes = text.hashes()
-        if longest == 2:
-            known = passes(allowed.value, hashes)
-            linked = text.linked & known[1:] & known[:-1]
-        else:
-            linked = text.linked & passes(allowed.value, mixed(hashes[:-1], hashes[1:]))
+        linked = text.linked & passes(allowed.value, pair_slots(hashes))
         at = np.flatnonzero(linked)
         if not len(at):
             return
@@ -145,50 +189,47 @@ def slice_transducers(docs: DataFrame, longest: int, allowed, parts) -> DataFram
                 place = pc.fill_null(pc.index_in(text.words, words), len(words)).to_numpy()[grams[:, 0]]
                 own = np.flatnonzero((lang == i) & (place < len(words)))
                 part[own] = hashes[at[own] + 1] % counts[place[own]]
-        key = np.column_stack([lang, grams[:, 0], part, grams[:, 1:]])
+        own = (mixed(hashes[at], part.astype(np.uint64)) % np.uint64(ranges)).astype(np.int32)
+        key = np.column_stack([own, lang, grams])
         key = key[np.lexsort(key.T[::-1])]
         # A state is new where the n-gram differs from the one before at its depth or above.
         new = np.ones(key.shape, bool)
         np.logical_or.accumulate(key[1:] != key[:-1], axis=1, out=new[1:])
-        held = key[:, 3:] >= 0
-        states = new[:, 3:] & held
+        held = key[:, 2:] >= 0
+        states = new[:, 2:] & held
         weight = np.zeros(states.shape, np.int64)
-        for i in range(longest - 1):
+        for i in range(longest):
             first = np.flatnonzero(states[:, i])
             weight[first, i] = np.add.reduceat(held[:, i].astype(np.int64), first) if len(first) else 0
-        heads = np.flatnonzero(new[:, 2])
-        sizes = np.add.reduceat(states.sum(axis=1), heads)
+        rows = np.flatnonzero(new[:, 1])
+        sizes = np.add.reduceat(states.sum(axis=1), rows)
         offsets = pa.array(np.concatenate([[0], sizes.cumsum()]).astype(np.int32))
-        depth = np.broadcast_to(np.arange(2, longest + 1, dtype=np.int8), states.shape)[states]
-        as_text = lambda codes: text.words.take(pa.array(codes)).cast(pa.large_string()).cast(pa.string())
+        depth = np.broadcast_to(np.arange(1, longest + 1, dtype=np.int8), states.shape)[states]
+        words = text.words.take(pa.array(key[:, 2:][states])).cast(pa.large_string()).cast(pa.string())
         yield pa.RecordBatch.from_arrays(
-            [text.langs.take(pa.array(key[heads, 0])), as_text(key[heads, 1]), pa.array(key[heads, 2]),
-             pa.ListArray.from_arrays(offsets, pa.array(depth)), pa.ListArray.from_arrays(offsets, as_text(key[:, 3:][states])),
-             pa.ListArray.from_arrays(offsets, pa.array(weight[states]))],
-            names=["lang", "head", "part", "depth", "word", "weight"],
+            [text.langs.take(pa.array(key[rows, 1])), pa.array(key[rows, 0]), pa.ListArray.from_arrays(offsets, pa.array(depth)),
+             pa.ListArray.from_arrays(offsets, words), pa.ListArray.from_arrays(offsets, pa.array(weight[states]))],
+            names=["lang", "range", "depth", "word", "weight"],
         )
 
-    return docs.mapInArrow(run, "lang string, head string, part int, depth array<tinyint>, word array<string>, weight array<long>")
+    return docs.mapInArrow(run, "lang string, range int, depth array<tinyint>, word array<string>, weight array<long>")
 
 
-def unite(heads: list[pa.RecordBatch], least: int) -> list[pa.RecordBatch]:
-    """The phrases of all transducers in ``heads`` whose weights add up to ``least`` or more, a batch for each length."""
-    table = pa.Table.from_batches(heads)
+def unite(held: list[pa.RecordBatch], least: int) -> list[pa.RecordBatch]:
+    """The phrases of all transducers in ``held`` whose weights add up to ``least`` or more, a batch for each length."""
+    table = pa.Table.from_batches(held)
     column = lambda name: table.column(name).combine_chunks()
-    firsts = pc.binary_join_element_wise(column("lang"), column("head"), "\t").dictionary_encode()
-    key = firsts.indices.to_numpy()
-    shown = pa.array(np.unique(key, return_index=True)[1])
-    lists = column("depth")
+    langs, lists = column("lang").dictionary_encode(), column("depth")
     depth = lists.flatten().to_numpy()
     words = column("word").flatten().dictionary_encode()
     code, weight = words.indices.to_numpy().astype(np.int64), column("weight").flatten().to_numpy()
-    # The state above each state; above the topmost ones are the first words.
-    state = np.repeat(key, np.diff(lists.offsets.to_numpy()))
-    phrases, langs = column("head").take(shown), column("lang").take(shown)
+    # The state that leads to each state; a language stands for the first one.
+    state = np.repeat(langs.indices.to_numpy().astype(np.int64), np.diff(lists.offsets.to_numpy()))
+    langs, phrases = langs.dictionary, None
     where, out = np.arange(len(depth)), []
-    for level in range(2, int(depth.max(initial=1)) + 1):
+    for level in range(1, int(depth.max(initial=0)) + 1):
         at = np.flatnonzero(depth == level)
-        if level > 2:
+        if level > 1:
             above = np.maximum.accumulate(np.where(depth == level - 1, where, -1))[at]
             state[at] = state[above]
             at = at[state[at] >= 0]
@@ -202,37 +243,31 @@ def unite(heads: list[pa.RecordBatch], least: int) -> list[pa.RecordBatch]:
         state[depth == level] = -1
         state[at] = place[own]
         before, word = np.divmod(step[kept], max(1, len(words.dictionary)))
-        phrases = pc.binary_join_element_wise(phrases.take(pa.array(before)), words.dictionary.take(pa.array(word)), " ")
-        langs = langs.take(pa.array(before))
-        out.append(pa.record_batch([langs, phrases, pa.array(np.full(len(kept), level, np.int32)), pa.array(total[kept])], names=["lang", "words", "size", "n"]))
+        last, langs = words.dictionary.take(pa.array(word)), langs.take(pa.array(before))
+        phrases = last if phrases is None else pc.binary_join_element_wise(phrases.take(pa.array(before)), last, " ")
+        if level > 1:
+            out.append(pa.record_batch([langs, phrases, pa.array(np.full(len(kept), level, np.int32)), pa.array(total[kept])], names=["lang", "words", "size", "n"]))
     return out
 
 
 def united(transducers: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``words``, ``size`` and ``n`` of all phrases with at least ``least`` occurrences.
-
-    Transducers are sorted into ranges of first words, and united as soon as all of a first word have been read.
-    """
+    """``lang``, ``words``, ``size`` and ``n`` of all phrases with at least ``least`` occurrences, united range by range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        last = None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys = [batch.column(c).to_pylist() for c in ("lang", "head", "part")]
-            ends = (keys[0][-1], keys[1][-1], keys[2][-1])
-            first = next(i for i in range(batch.num_rows) if (keys[0][i], keys[1][i], keys[2][i]) == ends)
-            if first or last != ends:
-                if first or held:
-                    yield from unite([*held, batch.slice(0, first)], least)
-                held = []
-            held.append(batch.slice(first))
-            last = ends
+            ranges = batch.column("range").to_numpy()
+            edges = np.flatnonzero(np.diff(ranges)) + 1
+            for first, last in zip([0, *edges.tolist()], [*edges.tolist(), len(ranges)]):
+                if held and first < last and held[-1].column("range")[0].as_py() != ranges[first]:
+                    yield from unite(held, least)
+                    held = []
+                if first < last:
+                    held.append(batch.slice(first, last - first))
         if held:
             yield from unite(held, least)
 
-    return transducers.orderBy("lang", "head", "part").mapInArrow(run, "lang string, words string, size int, n long")
+    return transducers.repartition("range").sortWithinPartitions("range").mapInArrow(run, "lang string, words string, size int, n long")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -245,18 +280,16 @@ def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[
     totals = materialize(every.groupBy("lang").agg(F.sum("n").alias("total")), spark, "totals")
     found = every.where(F.col("n") >= least).select("lang", F.col("word").alias("words"), F.lit(1).alias("size"), "n")
     corpus = totals.agg(F.sum("total")).first()[0] or 0
-    part = max(PART, corpus // MAX_PARTS)
+    part = max(RANGE_WORDS, corpus // MAX_RANGES)
     common: dict[str, dict[bytes, int]] = {}
     for r in found.where(F.col("n") > part).toLocalIterator():
         common.setdefault(r.lang, {})[r.words.encode()] = -(-r.n // part)
     parts = {lang: (pa.array(list(own), pa.large_binary()), np.array(list(own.values()), np.uint64)) for lang, own in common.items()}
     parts = spark.sparkContext.broadcast(parts)
-    for size in sorted({2, longest}):
-        allowed = spark.sparkContext.broadcast(phrase_filter(found.where(F.col("size") == min(2, size - 1))))
-        shards = materialize(slice_transducers(docs, size, allowed, parts), spark, "transducers")
-        longer = materialize(united(shards, least), spark, f"phrases-{size}")
-        found = found.where("size = 1").union(longer)
-    return found, totals
+    words = spark.sparkContext.broadcast(word_filter(found))
+    pairs = spark.sparkContext.broadcast(pair_filter(docs, words, least))
+    shards = materialize(slice_transducers(docs, longest, pairs, parts, max(MIN_RANGES, corpus // part)), spark, "transducers")
+    return found.union(materialize(united(shards, least), spark, "phrases")), totals
 
 
 def collocations(

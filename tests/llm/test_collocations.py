@@ -57,7 +57,7 @@ def test_phrases_match_brute_force(spark):
 
 
 def test_common_first_words_are_united_in_parts(spark, monkeypatch):
-    monkeypatch.setattr(module, "PART", 50)
+    monkeypatch.setattr(module, "RANGE_WORDS", 50)
     rows = corpus(2, 200)
     df = spark.createDataFrame(rows, SCHEMA).repartition(3)
     assert {tuple(r) for r in collocations(df, least=5).collect()} == brute(rows, 5, 5, 2000)
