@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import sequences as sq
 from tessera.operators.evaluation import classification_report
-from tessera.session import materialize, table
+from tessera.operators.tagger import fit_tagger, tag_sentences
+from tessera.session import materialize, new_path, table
 from tessera.sources.files import read_lines
 
 
@@ -244,6 +245,26 @@ def token_report(decoded: DataFrame, tg_index: DataFrame) -> DataFrame:
     return classification_report(decoded, "true_tag", "predicted_tag", classes=tg_index.select("tag"))
 
 
+def entity_tagger(spark: SparkSession, base: str, reports: str | None = None) -> DataFrame:
+    """Learn entity tags from the training sentences and tag every token of the test sentences.
+
+    Token scores (precision, recall and F1 of each tag, accuracy and averages) and entity scores are written as ``tokens``
+    and ``entities`` under ``reports``, by default a new work folder.
+    """
+    sentences = materialize(tagged_sentences(spark, base), spark, "tagged-sentences")
+    weights = fit_tagger(sentences.where(F.col("split") == "train"))
+    tagged = tag_sentences(sentences.where(F.col("split") == "test"), weights)
+    rows = tagged.select("file_name", "sentence_no", F.posexplode(F.arrays_zip("tokens", "tags", "predicted")).alias("pos", "at"))
+    rows = rows.select("file_name", "sentence_no", "pos", F.col("at.tokens").alias("token"), F.col("at.tags").alias("tag"), F.col("at.predicted").alias("predicted"))
+    rows = materialize(rows, spark, "entity-tags")
+    folder = reports or new_path(spark, "entity-tagger-reports")
+    classification_report(rows, "tag", "predicted").write.parquet(f"{folder}/tokens")
+    keys = ["file_name", "sentence_no"]
+    spans = [sq.bio_spans(rows, keys, "pos", column) for column in ("tag", "predicted")]
+    sq.span_report(*spans, keys).write.parquet(f"{folder}/entities")
+    return rows
+
+
 def read_tagged_files(spark: SparkSession, path: str) -> DataFrame:
     """Tagged-sentence text files as (file_name, line_no, line) rows, line numbers from 1.
 
