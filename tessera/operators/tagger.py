@@ -90,7 +90,9 @@ def fit_tagger(sentences: DataFrame, epochs: int = EPOCHS) -> TagWeights:
     if not shards:
         return TagWeights([], np.zeros(shape))
     order = F.xxhash64("file_name", "sentence_no")
-    dealt = sentences.select(F.pmod(order, F.lit(shards)).alias("shard"), order.alias("order"), "file_name", "sentence_no", "tokens", "tags").persist()
+    dealt = sentences.select(F.pmod(order, F.lit(shards)).alias("shard"), order.alias("order"), "file_name", "sentence_no", "tokens", "tags")
+    # A given number of partitions isn't merged, so small shards still run side by side.
+    dealt = dealt.repartition(shards, "shard").persist()
     number = {tag: i for i, tag in enumerate(tags)}
 
     def pass_from(start):

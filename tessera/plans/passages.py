@@ -19,9 +19,9 @@ from tessera.operators import evaluation as ev
 from tessera.operators import text as tx
 from tessera.operators import textmodels as tm
 from tessera.operators.features import encode_labels, stratified_split
+from tessera.operators.network import classify, fit_network
 from tessera.session import materialize, new_path, table
 from tessera.sources.files import read_csv, write_csv
-from tessera.functions.vectors import to_ml_vector
 
 PASSAGE_SCHEMA = "passage_id bigint, author string, text string"
 # Keywords counted per author in the raw text.
@@ -245,33 +245,32 @@ def naive_bayes_predictions(data: AuthorData, alpha: float = 0.1) -> Predictions
 
 
 def mlp_predictions(data: AuthorData, kind: str, word_vectors: DataFrame | None = None, hidden: int = 100,
-                    max_iter: int = 200, seed: int = 0) -> Predictions:
+                    max_iter: int | None = 200, seed: int = 0) -> Predictions:
     """One-hidden-layer perceptron over 'bow' counts, 'presence' of words, 'tfidf' weights or 'w2v' mean word vectors.
 
-    All but 'w2v' span the whole training vocabulary and MLlib's perceptron trains on dense blocks, so each L-BFGS
-    iteration costs rows x vocabulary x hidden units. The fit ends when the loss stops falling, or after ``max_iter``.
+    Fitted on training rows until the loss stops falling, or for ``max_iter`` passes if given. Rows keep only the terms they have.
     """
-    n_classes = data.labels.count()
+    spark, n_classes = data.rows.sparkSession, data.labels.count()
+    docs = data.rows.select("passage_id", "author", "label", "split")
     if kind == "w2v":
         vectors = word_vectors if word_vectors is not None else train_word_vectors_of(data)
-        means = passage_mean_vectors_of(data, vectors)
-        rows = data.rows.select("passage_id", "author", "label", "split").join(means, "passage_id")
-        rows = rows.withColumn("features", to_ml_vector(F.col("vector"))).drop("vector")
-        n_in = vectors.select(F.max(F.size("vector"))).first()[0]
+        rows = docs.join(passage_mean_vectors_of(data, vectors).withColumnRenamed("vector", "value"), "passage_id")
+        size = vectors.select(F.max(F.size("vector"))).first()[0]
     else:
-        vocab = passage_vocabulary_of(data)
+        vocab = materialize(passage_vocabulary_of(data), spark, "author-vocabulary")
         size = vocab.count()
         if kind in ("bow", "presence"):
-            long = passage_bag_of_words_of(data, vocab, binary=kind == "presence")
-            rows = _vector_rows(data, long, "count", size)
+            long = passage_bag_of_words_of(data, vocab, binary=kind == "presence").withColumnRenamed("count", "weight")
         else:
             n_train = data.train.select(F.count(F.lit(1))).scalar()
             long = tx.tfidf_from_counts(data.term_counts(1), "passage_id", vocab, n_train)
-            rows = _vector_rows(data, long, "weight", size)
-        n_in = size
-    rows = rows.cache()
-    model, seconds = tm.mlp(rows.filter(F.col("split") == "train"), n_in, n_classes, hidden, max_iter, seed)
-    pred = model.transform(rows).select("passage_id", "author", "split", F.col("prediction").cast("int").alias("pred"))
+        rows = docs.join(tm.sparse_rows(long, "passage_id", "index", "weight"), "passage_id", "left")
+        rows = rows.withColumns({"index": F.coalesce("index", F.array().cast("array<int>")), "value": F.coalesce("value", F.array().cast("array<double>"))})
+    rows = materialize(rows, spark, "author-inputs")
+    start = time.perf_counter()
+    network = fit_network(rows.where(F.col("split") == "train"), "passage_id", size, n_classes, (hidden,), max_iter, seed)
+    seconds = time.perf_counter() - start
+    pred = classify(rows, network).select("passage_id", "author", "split", "pred")
     return Predictions(_named(pred, data), seconds)
 
 
@@ -281,7 +280,7 @@ def author_presence_predictions(data: AuthorData, report: str | None = None) ->
     Precision, recall and F1 per author and ``split`` are written to ``report``, by default a new work folder.
     """
     spark = data.rows.sparkSession
-    rows = mlp_predictions(data, "presence", hidden=50, max_iter=1000).rows.select("passage_id", "split", "author", "predicted")
+    rows = mlp_predictions(data, "presence", hidden=50, max_iter=None).rows.select("passage_id", "split", "author", "predicted")
     rows = materialize(rows, spark, "author-presence")
     train, test = (classification_report_of(rows.where(F.col("split") == part)).withColumn("split", F.lit(part)) for part in ("train", "test"))
     train.union(test).write.parquet(report or new_path(spark, "author-presence-report"))
