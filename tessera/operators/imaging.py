@@ -59,7 +59,7 @@ def embed_table(manifest: DataFrame, files: DataFrame, model_fn: Callable[[], Ca
     return joined.mapInPandas(run, schema)
 
 
-def _resize_bilinear(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
+def resize_bilinear(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
     """Bilinear resize of an H x W x C array with half-pixel centres."""
     h, w = img.shape[:2]
     ys = (np.arange(out_h) + 0.5) * h / out_h - 0.5
@@ -87,7 +87,7 @@ def prepare_image(pixels: np.ndarray, resize: int | None, crop: int | None, scal
             nh, nw = resize, max(1, round(w * resize / h))
         else:
             nh, nw = max(1, round(h * resize / w)), resize
-        img = _resize_bilinear(img, nh, nw)
+        img = resize_bilinear(img, nh, nw)
     if crop:
         h, w = img.shape[:2]
         top = max(0, (h - crop) // 2)
