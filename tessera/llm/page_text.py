@@ -25,26 +25,36 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
 DROPPED = set("head script style noscript template svg math canvas object iframe audio video nav footer aside form button select textarea dialog menu".split())
+# Wrappers such as ``no-sidebar`` and ``has-sidebar`` only speak of a sidebar.
+NAMED = r"(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)(?:^|[\s_-])"
 BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertis\w*|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|header|masthead|menu|modal|"
+    NAMED + r"(?:ads?|adverts?|advertis\w*|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|recommended|related|replies|share|sharing|sidebar|"
     r"social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.I,
 )
 # Blocks that may hold articles of their own, which are no more the page's main text than the rest of the block.
-ASIDE = re.compile(r"(?:^|[\s_-])(?:comments?|promo|recommended|related|replies|sidebar|sponsor(?:ed)?|widget)(?:$|[\s_-])", re.I)
+ASIDE = re.compile(NAMED + r"(?:comments?|promo|recommended|related|replies|sidebar|sponsor(?:ed)?|widget)(?:$|[\s_-])", re.I)
+# Page headers; inside an article, and on headings, the name means the article's own.
+PAGE_HEADER = re.compile(NAMED + r"header(?:$|[\s_-])", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# A block that holds one of these and most of the page's text is a wrapper of the page, whatever it is called.
+PAGE_PARTS, FORM_PARTS = {"h1", "main"}, {"h1", "h2", "p", "main", "article"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
 
 
 class PageLines(HTMLParser):
     """Collects ``lines``: text, length outside links, and the number of the article it is in or 0; None where something was left out."""
 
-    def __init__(self, unclosed: bool = False):
+    def __init__(self, unclosed: bool = False, wrappers: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int] | None] = []
         self.parts: list[str] = []
         self.linked = self.links = self.articles = self.marked = 0
         self.skipped, self.depth = "", 0
         self.unclosed, self.aside, self.passed = unclosed, False, False
+        # Blocks are numbered by start tag; ``sizes`` has the text in those left out, ``maybe`` those that may be wrappers.
+        self.wrappers, self.tags, self.block, self.maybe = wrappers, 0, 0, set()
+        self.sizes: dict[int, int] = {}
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -53,8 +63,11 @@ class PageLines(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.tags += 1
         if self.skipped:
             self.depth += tag == self.skipped
+            if tag in (FORM_PARTS if self.skipped == "form" else PAGE_PARTS):
+                self.maybe.add(self.block)
             # An unclosed menu or advert ends where the article begins.
             if not (tag in ARTICLE or tag == "body") or self.skipped in ARTICLE:
                 return
@@ -69,11 +82,13 @@ class PageLines(HTMLParser):
         names = f"{named.get('class') or ''} {named.get('id') or ''}"
         left_out = tag in DROPPED or (tag == "header" and not self.articles) or role in ROLES
         if tag not in ARTICLE and tag not in ("body", "html"):
-            left_out |= bool(BOILERPLATE.search(names)) or "hidden" in named or named.get("aria-hidden") == "true"
+            left_out |= bool(BOILERPLATE.search(names)) or bool(PAGE_HEADER.search(names) and not self.articles and tag not in HEADINGS)
+            left_out |= "hidden" in named or named.get("aria-hidden") == "true"
         elif tag == "article":
             left_out |= any(ASIDE.fullmatch(name) for name in names.split())
+        left_out &= self.tags not in self.wrappers
         if left_out and tag not in VOID:
-            self.skipped, self.depth = tag, 1
+            self.skipped, self.depth, self.block, self.sizes[self.tags] = tag, 1, self.tags, 0
             self.aside = tag == "aside" or role == "complementary" or bool(ASIDE.search(names))
             if not self.articles:
                 self.lines.append(None)
@@ -102,6 +117,13 @@ class PageLines(HTMLParser):
         if not self.skipped:
             self.parts.append(data)
             self.linked += len(data.strip()) if self.links else 0
+        elif self.cdata_elem is None:
+            self.sizes[self.block] += len(data.strip())
+
+    def page_wrapper(self) -> int | None:
+        """The block left out that holds more text than the rest of the page, if it has parts that only pages have."""
+        total = sum(len(line[0]) for line in self.lines if line) + sum(self.sizes.values())
+        return next((b for b in sorted(self.maybe) if 2 * self.sizes[b] > total), None)
 
 
 def between_surge_and_dive(lengths: list[int], window: int = WINDOW, surge: int = SURGE) -> list[tuple[int, int]]:
@@ -120,14 +142,21 @@ def between_surge_and_dive(lengths: list[int], window: int = WINDOW, surge: int
     return kept or [max(((a, b) for a, b, _ in stretches), key=lambda s: sum(lengths[s[0] : s[1]]))]
 
 
-def read_lines(html: str, unclosed: bool = False) -> list[tuple[str, int, int] | None]:
-    """The page's lines; with ``unclosed``, an article also ends the comments or sidebar it is in."""
-    page = PageLines(unclosed)
-    page.feed(html)
-    page.close()
-    page.end_line()
-    # A sidebar that is never closed doesn't hold the articles after it.
-    return read_lines(html, True) if page.skipped and page.passed and not unclosed else page.lines
+def read_lines(html: str) -> list[tuple[str, int, int] | None]:
+    """The page's lines. The page is read again where a wrapper was left out, or a sidebar that is never closed held an article."""
+    unclosed, wrappers = False, frozenset()
+    while True:
+        page = PageLines(unclosed, wrappers)
+        page.feed(html)
+        page.close()
+        page.end_line()
+        wrapper = page.page_wrapper()
+        if page.skipped and page.passed and not unclosed:
+            unclosed = True
+        elif wrapper is not None:
+            wrappers |= {wrapper}
+        else:
+            return page.lines
 
 
 def main_text(html: str | None) -> str:

@@ -48,3 +48,16 @@ def test_main_text_outside_article_marks():
                  f"<aside><article><p>{LONG}</p></article></aside>", teaser * 3):
         assert main_text(f"<body><div><h1>Title</h1><p>{LONG}</p><p>Yes.</p></div>{rest}</body>") == f"Title {LONG} Yes."
     assert main_text(f"<div class='sidebar'>never closed<article><p>{LONG}</p></article>") == LONG
+
+
+def test_wrappers_and_headings_named_like_boilerplate():
+    body = f"<h1>Title</h1><p>{LONG}</p><p>Yes.</p>"
+    want, menu = f"Title {LONG} Yes.", "<nav><a href=1>Menu</a></nav>"
+    for page in (
+        f"<div class='content no-sidebar'>{menu}<article>{body}</article></div>", f"<div id='page' class='has-sidebar'>{menu}{body}</div>",
+        f"<form action='/page.aspx'>{menu}<div>{body}</div><div class='footer'>us</div></form>", f"<div class='sidebar-layout'>{menu}{body}</div>",
+        f"<article><header class='entry-header'><h1>Title</h1></header><p>{LONG}</p><p>Yes.</p></article>",
+        f"<article><h2 class='section-header'>Title</h2><p>{LONG}</p><p>Yes.</p></article>",
+    ):
+        assert main_text(f"<body>{page}<div class='comments'><p>{LONG}</p></div></body>") == want, page
+    assert main_text(f"<body><div class='site-header'><h1>Shop</h1></div><p>{LONG}</p><form><p>Your name</p></form></body>") == LONG
