@@ -2,22 +2,30 @@
 
 Scoring runs in Arrow batches with ``mapInPandas``; the weights are model-sized and travel
 with the task closure. Training is full-batch gradient descent: each step is one Spark job
-in which every partition sums its gradients and only those sums (one row per partition)
-reach the driver, which holds nothing but the weights.
+in which every partition sums its gradients, executors add up those sums, and the driver
+receives one array the size of the weights.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+
 from tessera.functions.vectors import to_ml_vector
+from tessera.operators.sums import PART_SCHEMA, sliced, summed
+from tessera.session import materialize
+
+# Rows that one task trains on; they are held in memory.
+ROWS_PER_TASK = 10_000
 
 
 @dataclass
@@ -36,6 +44,15 @@ class DenseWeights:
         e = np.exp(z)
         return h, e / e.sum(axis=1, keepdims=True)
 
+    def flat(self) -> np.ndarray:
+        return np.concatenate([part.ravel() for part in (self.w1, self.b1, self.w2, self.b2)])
+
+    def like(self, flat: np.ndarray) -> DenseWeights:
+        """The values of ``flat`` in the shapes of these weights."""
+        shapes = [part.shape for part in (self.w1, self.b1, self.w2, self.b2)]
+        ends = np.cumsum([int(np.prod(shape)) for shape in shapes])
+        return DenseWeights(*(part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)))
+
 
 def dense_score(df: DataFrame, features: str, weights: DenseWeights, keep: list[str]) -> DataFrame:
     """Class probabilities and the first arg-max for every row, computed in Arrow batches."""
@@ -66,64 +83,46 @@ def init_weights(n_in: int, hidden: int, n_out: int, seed: int = 0, scale: float
     )
 
 
-def _gradient_pass(df: DataFrame, features: str, label: str, split: str, weights: DenseWeights, eps: float) -> dict:
-    """One job: per split, summed loss, correct count, row count, and gradient sums on 'train' rows."""
-    sizes = [weights.w1.size, weights.b1.size, weights.w2.size, weights.b2.size]
-    schema = StructType([
-        StructField("split", IntegerType()), StructField("n", LongType()), StructField("loss", DoubleType()),
-        StructField("correct", LongType()), StructField("grad", ArrayType(DoubleType())),
-    ])
+def _training_rows(df: DataFrame, features: str, label: str, split: str) -> DataFrame:
+    """``x``, ``y`` and ``held`` (not a 'train' row), cached in parts of at most about ``ROWS_PER_TASK`` rows.
 
-    def step(batches):
-        acc = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf[features].to_numpy()).astype(np.float64)
-            y = pdf[label].to_numpy().astype(np.int64)
-            s = pdf[split].to_numpy().astype(np.int64)
+    They are written first, as every epoch would otherwise plan anew how the rows came about.
+    """
+    rows = df.select(F.col(features).alias("x"), F.col(label).cast("int").alias("y"), (~F.col(split).eqNullSafe("train")).alias("held"))
+    rows = materialize(rows, df.sparkSession, "training-rows")
+    return rows.repartition(max(1, -(-rows.count() // ROWS_PER_TASK))).persist()
+
+
+def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The batch's features as a matrix, its labels, and which rows are held out."""
+    x = batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1).astype(np.float64)
+    return x, batch.column("y").to_numpy().astype(np.int64), batch.column("held").to_numpy(zero_copy_only=False)
+
+
+def _scores(probs: np.ndarray, y: np.ndarray, eps: float) -> np.ndarray:
+    """Number of rows, summed loss and number of right rows."""
+    return np.array([len(y), -np.log(probs[np.arange(len(y)), y] + eps).sum(), (probs.argmax(axis=1) == y).sum()])
+
+
+def _gradient_pass(data: DataFrame, weights: DenseWeights, eps: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One job: gradient sums over the training rows, and the scores of training and of held-out rows."""
+    size = len(weights.flat())
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size + 6)
+        for batch in batches:
+            x, y, held = _arrays(batch)
             h, p = weights.forward(x)
-            for part in (0, 1):
-                m = s == part
-                if not m.any():
-                    continue
-                xm, ym, hm, pm = x[m], y[m], h[m], p[m]
-                n = len(ym)
-                loss = float(-np.log(pm[np.arange(n), ym] + eps).sum())
-                correct = int((pm.argmax(axis=1) == ym).sum())
-                if part == 0:
-                    d2 = pm.copy()
-                    d2[np.arange(n), ym] -= 1.0
-                    g_w2 = hm.T @ d2
-                    g_b2 = d2.sum(axis=0)
-                    dh = (d2 @ weights.w2.T) * (1 - hm ** 2)
-                    g_w1 = xm.T @ dh
-                    g_b1 = dh.sum(axis=0)
-                    grad = np.concatenate([g_w1.ravel(), g_b1, g_w2.ravel(), g_b2])
-                else:
-                    grad = np.zeros(0)
-                prev = acc.get(part)
-                if prev is None:
-                    acc[part] = [n, loss, correct, grad]
-                else:
-                    prev[0] += n
-                    prev[1] += loss
-                    prev[2] += correct
-                    prev[3] = prev[3] + grad if grad.size else prev[3]
-        rows = [{"split": k, "n": v[0], "loss": v[1], "correct": v[2], "grad": v[3].tolist()} for k, v in acc.items()]
-        if rows:
-            yield pd.DataFrame(rows)
-
-    parts = df.mapInPandas(step, schema).collect()
-    out = {0: [0, 0.0, 0, np.zeros(sum(sizes))], 1: [0, 0.0, 0, None]}
-    for r in parts:
-        cur = out[r.split]
-        cur[0] += r.n
-        cur[1] += r.loss
-        cur[2] += r.correct
-        if r.split == 0 and r.grad:
-            cur[3] = cur[3] + np.asarray(r.grad)
-    return out
+            total[size : size + 3] += _scores(p[~held], y[~held], eps)
+            total[size + 3 :] += _scores(p[held], y[held], eps)
+            x, h, d2 = x[~held], h[~held], p[~held]
+            d2[np.arange(len(d2)), y[~held]] -= 1.0
+            dh = (d2 @ weights.w2.T) * (1 - h**2)
+            total[:size] += DenseWeights(x.T @ dh, dh.sum(axis=0), h.T @ d2, d2.sum(axis=0)).flat()
+        yield sliced(TaskContext.get().partitionId(), np.arange(len(total)), total)
+
+    total = summed(data.mapInArrow(step, PART_SCHEMA), size + 6)
+    return total[:size], total[size : size + 3], total[size + 3 :]
 
 
 def dense_train(spark: SparkSession, df: DataFrame, features: str, label: str, split: str, n_out: int, hidden: int = 16,
@@ -135,35 +134,21 @@ def dense_train(spark: SparkSession, df: DataFrame, features: str, label: str, s
     scored. Returns the per-epoch history (train and validation loss and accuracy at each
     epoch's end) and the final weights. The input is cached for the epochs and released.
     """
-    data = df.select(
-        F.col(features).alias("x"), F.col(label).cast("int").alias("y"),
-        F.when(F.col(split) == "train", 0).otherwise(1).alias("s"),
-    ).persist()
+    data = _training_rows(df, features, label, split)
     try:
         first = data.first()
         if first is None:
             raise ValueError("no rows to train on")
-        n_in = len(first.x)
-        w = init_weights(n_in, hidden, n_out, seed)
+        w = init_weights(len(first.x), hidden, n_out, seed)
         history = []
         for epoch in range(epochs + 1):
-            stats = _gradient_pass(data, "x", "y", "s", w, eps)
-            n_tr, loss_tr, ok_tr, grad = stats[0]
-            n_va, loss_va, ok_va, _ = stats[1]
-            if epoch > 0:
-                history.append((
-                    epoch, loss_tr / max(n_tr, 1), ok_tr / max(n_tr, 1),
-                    loss_va / n_va if n_va else None, ok_va / n_va if n_va else None,
-                ))
-            if epoch == epochs or n_tr == 0:
-                continue
-            sizes = [w.w1.size, w.b1.size, w.w2.size]
-            g = grad / n_tr
-            g_w1 = g[: sizes[0]].reshape(w.w1.shape) + 2 * l2 * w.w1
-            g_b1 = g[sizes[0]: sizes[0] + sizes[1]]
-            g_w2 = g[sizes[0] + sizes[1]: sizes[0] + sizes[1] + sizes[2]].reshape(w.w2.shape) + 2 * l2 * w.w2
-            g_b2 = g[sizes[0] + sizes[1] + sizes[2]:]
-            w = DenseWeights(w.w1 - eta * g_w1, w.b1 - eta * g_b1, w.w2 - eta * g_w2, w.b2 - eta * g_b2)
+            grad, (n, loss, right), (held, held_loss, held_right) = _gradient_pass(data, w, eps)
+            if epoch:
+                shares = (held_loss / held, held_right / held) if held else (None, None)
+                history.append((epoch, *(float(v) if v is not None else None for v in (loss / max(n, 1), right / max(n, 1), *shares))))
+            if epoch < epochs and n:
+                g = w.like(grad / n)
+                w = DenseWeights(w.w1 - eta * (g.w1 + 2 * l2 * w.w1), w.b1 - eta * g.b1, w.w2 - eta * (g.w2 + 2 * l2 * w.w2), w.b2 - eta * g.b2)
     finally:
         data.unpersist()
     table = spark.createDataFrame(history, "epoch int, loss double, accuracy double, val_loss double, val_accuracy double")
@@ -229,96 +214,79 @@ def _unflatten(flat: np.ndarray, shapes: list[tuple[int, int]]):
     return out
 
 
+def _sgd_pass(layers, x: np.ndarray, y: np.ndarray, learning_rate: float, dropout: float, batch_size: int, rng: np.random.Generator):
+    """The layers after one pass of shuffled mini-batches."""
+    order = rng.permutation(len(y))
+    for start in range(0, len(y), batch_size):
+        idx = order[start : start + batch_size]
+        acts, masks, d = _relu_forward(layers, x[idx], dropout, rng)
+        d[np.arange(len(idx)), y[idx]] -= 1.0
+        d /= len(idx)
+        changed = []
+        for i in range(len(layers) - 1, -1, -1):
+            w, b = layers[i]
+            changed.append((w - learning_rate * (acts[i].T @ d), b - learning_rate * d.sum(axis=0)))
+            if i:
+                d = (d @ w.T) * (acts[i] > 0)
+                if masks[i - 1] is not None:
+                    d = d * masks[i - 1]
+        layers = changed[::-1]
+    return layers
+
+
 def averaged_sgd_train(df: DataFrame, features: str, label: str, split: str, n_out: int, hidden: tuple[int, ...],
                        learning_rate: float, dropout: float, batch_size: int, epochs: int = 20, patience: int = 3,
                        seed: int = 0, eps: float = 1e-8) -> list[tuple[int, float, float]]:
     """Train a ReLU network by mini-batch SGD inside each partition, averaging weights after every epoch.
 
     Each epoch is one Spark job: every partition runs one pass of shuffled mini-batches of
-    ``batch_size`` over its own 'train' rows (with dropout), starting from the shared weights,
-    and returns its weights weighted by its row count; the driver averages them. The same job
-    scores 'test' rows with the incoming weights, so validation figures for epoch e come from
-    job e + 1. Training stops after ``patience`` epochs without a lower validation loss.
-    Returns (epoch, val_loss, val_accuracy) for each epoch trained.
+    ``batch_size`` over its own 'train' rows (with dropout), starting from the shared weights.
+    Executors sum the weights, each times its partition's row count, so the driver receives one
+    array however many partitions there are. The same job scores the other rows with the incoming
+    weights, so validation figures for epoch e come from job e + 1. Training stops after
+    ``patience`` epochs without a lower validation loss. Returns (epoch, val_loss, val_accuracy)
+    for each epoch trained; nothing without rows.
     """
-    data = df.select(F.col(features).alias("x"), F.col(label).cast("int").alias("y"),
-                     F.when(F.col(split) == "train", 0).otherwise(1).alias("s")).persist()
+    data = _training_rows(df, features, label, split)
     try:
-        n_in = len(data.first().x)
-        sizes = [n_in, *hidden, n_out]
+        first = data.first()
+        if first is None:
+            return []
+        sizes = [len(first.x), *hidden, n_out]
         shapes = list(zip(sizes[:-1], sizes[1:]))
         rng = np.random.default_rng(seed)
         layers = [(rng.normal(0, np.sqrt(2.0 / a), (a, b)), np.zeros(b)) for a, b in shapes]
-        schema = StructType([
-            StructField("n", LongType()), StructField("weights", ArrayType(DoubleType())),
-            StructField("vn", LongType()), StructField("vloss", DoubleType()), StructField("vok", LongType()),
-        ])
         history, best_loss, waited = [], None, 0
         for epoch in range(epochs + 1):
             current = _flatten(layers)
             train_now = epoch < epochs
 
             def step(batches, current=current, epoch=epoch, train_now=train_now):
-                from pyspark import TaskContext
-
-                rows = [pdf for pdf in batches if not pdf.empty]
-                if not rows:
+                parts = [_arrays(batch) for batch in batches if batch.num_rows]
+                if not parts:
                     return
-                pdf = pd.concat(rows)
-                x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
-                y = pdf["y"].to_numpy().astype(np.int64)
-                s = pdf["s"].to_numpy()
+                x, y, held = (np.concatenate(part) for part in zip(*parts))
                 ls = _unflatten(current.copy(), shapes)
-                vm = s == 1
-                vn, vloss, vok = int(vm.sum()), 0.0, 0
-                if vn:
-                    _, _, p = _relu_forward(ls, x[vm])
-                    vloss = float(-np.log(p[np.arange(vn), y[vm]] + eps).sum())
-                    vok = int((p.argmax(axis=1) == y[vm]).sum())
-                tm_ = ~vm
-                n = int(tm_.sum())
-                out = np.zeros(0)
-                if train_now and n:
-                    part = TaskContext.get().partitionId() if TaskContext.get() else 0
-                    r = np.random.default_rng([seed, epoch, part])
-                    xt, yt = x[tm_], y[tm_]
-                    order = r.permutation(n)
-                    for start in range(0, n, batch_size):
-                        idx = order[start:start + batch_size]
-                        acts, masks, p = _relu_forward(ls, xt[idx], dropout, r)
-                        d = p.copy()
-                        d[np.arange(len(idx)), yt[idx]] -= 1.0
-                        d /= len(idx)
-                        grads = []
-                        for li in range(len(ls) - 1, -1, -1):
-                            w, b = ls[li]
-                            grads.append((acts[li].T @ d, d.sum(axis=0)))
-                            if li > 0:
-                                d = (d @ w.T) * (acts[li] > 0)
-                                if masks[li - 1] is not None:
-                                    d = d * masks[li - 1]
-                        grads.reverse()
-                        ls = [(w - learning_rate * gw, b - learning_rate * gb) for (w, b), (gw, gb) in zip(ls, grads)]
-                    out = _flatten(ls) * n
-                yield pd.DataFrame([{"n": n, "weights": out.tolist(), "vn": vn, "vloss": vloss, "vok": vok}])
-
-            parts = data.mapInPandas(step, schema).collect()
-            vn = sum(r.vn for r in parts)
-            if epoch > 0 and vn:
-                vloss = sum(r.vloss for r in parts) / vn
-                vacc = sum(r.vok for r in parts) / vn
-                history.append((epoch, vloss, vacc))
-                if best_loss is None or vloss < best_loss:
-                    best_loss, waited = vloss, 0
+                number = TaskContext.get().partitionId()
+                scores = _scores(_relu_forward(ls, x[held])[2], y[held], eps)
+                x, y = x[~held], y[~held]
+                if train_now:
+                    ls = _sgd_pass(ls, x, y, learning_rate, dropout, batch_size, np.random.default_rng([seed, epoch, number]))
+                total = np.concatenate([_flatten(ls) * len(y), [len(y)], scores])
+                yield sliced(number, np.arange(len(total)), total)
+
+            total = summed(data.mapInArrow(step, PART_SCHEMA), len(current) + 4)
+            n, held, loss, right = total[-4:]
+            if epoch > 0 and held:
+                history.append((epoch, float(loss / held), float(right / held)))
+                if best_loss is None or loss / held < best_loss:
+                    best_loss, waited = loss / held, 0
                 else:
                     waited += 1
                     if waited >= patience:
                         break
-            if train_now:
-                n_total = sum(r.n for r in parts if r.weights)
-                if n_total:
-                    total = sum(np.asarray(r.weights) for r in parts if r.weights)
-                    layers = _unflatten(total / n_total, shapes)
+            if train_now and n:
+                layers = _unflatten(total[:-4] / n, shapes)
         return history
     finally:
         data.unpersist()
