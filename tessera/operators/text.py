@@ -13,11 +13,13 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import md5_unit_vector
 from tessera.functions.text import has_stretch, letters_only, normalize_text, squeeze_repeats, tokenize, word_tokens
+from tessera.functions.vectors import to_ml_vector
 from tessera.operators.relational import number_rows
 
 # Largest member table shipped to executors inside the plan; larger ones are joined.
@@ -69,17 +71,25 @@ def clean_corpus(df: DataFrame, key: str, text: str, stopwords: DataFrame, word_
     return toks.withColumn(out, F.array_join(squeezed, " ")).drop("tokens")
 
 
-def _deletes(word: Column, depth: int) -> Column:
-    """The word and every string made by deleting up to ``depth`` characters (depth 1 or 2)."""
-    def drop_one(w: Column) -> Column:
-        n = F.length(w)
-        idx = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-        return F.transform(idx, lambda i: F.concat(F.substring(w, F.lit(1), i - 1), F.substring(w, i + 1, n)))
-    one = drop_one(word)
-    if depth == 1:
-        return F.array_distinct(F.concat(F.array(word), one))
-    two = F.flatten(F.transform(one, drop_one))
-    return F.array_distinct(F.concat(F.array(word), one, two))
+def _pieces(word: Column) -> Column:
+    """``n`` (length), ``k`` and ``piece``: the word cut into three parts, as equal as can be, the longer ones last."""
+    n = F.length(word)
+    start = lambda k: F.floor(n * k / 3).cast("int")
+    return F.array(*[F.struct(n.alias("n"), F.lit(k).alias("k"), F.substring(word, start(k) + 1, start(k + 1) - start(k)).alias("piece")) for k in range(3)])
+
+
+def _near_pieces(word: Column) -> Column:
+    """What :func:`_pieces` of a word within two edits of this one can hold: its piece may have moved by up to two places."""
+    n = F.length(word)
+
+    def of_length(m: Column) -> Column:
+        def of_part(k: int) -> Column:
+            start, end = F.floor(m * k / 3).cast("int"), F.floor(m * (k + 1) / 3).cast("int")
+            places = F.filter(F.transform(F.array(*[F.lit(d) for d in range(-2, 3)]), lambda d: start + d), lambda at: (at >= 0) & (at + end - start <= n))
+            return F.transform(places, lambda at: F.struct(m.alias("n"), F.lit(k).alias("k"), F.substring(word, at + 1, end - start).alias("piece")))
+        return F.concat(*[of_part(k) for k in range(3)])
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.greatest(n - 2, F.lit(1)), n + 2), of_length)))
 
 
 def repair_tokens(tokens: DataFrame, token: str = "token") -> DataFrame:
@@ -89,18 +99,16 @@ def repair_tokens(tokens: DataFrame, token: str = "token") -> DataFrame:
     dictionary words at Levenshtein distance 1, or 2 when none is at 1; the most frequent wins,
     ties to the smaller word; without candidates the token is squeezed (runs cut to 2).
 
-    Candidate pairs come from shared deletion variants (every word within 2 edits of another
-    shares a string obtained by deleting at most 2 characters from each), so the join is an
-    equi-join on variants and never compares all suspects with all words.
+    Two edits can touch two of three pieces of a dictionary word, so one piece is left whole and lies at most two places
+    off. Words are joined on such pieces: three for each dictionary word and up to 75 for a suspect, however long they are.
     """
     freq = tokens.groupBy(F.col(token).alias("word")).agg(F.count(F.lit(1)).alias("freq"))
     suspects = freq.filter(has_stretch(F.col("word"))).select(F.col("word").alias("token"))
     dictionary = freq.filter(~has_stretch(F.col("word")))
-    s_var = suspects.select("token", F.explode(_deletes(F.col("token"), 2)).alias("v"))
-    d_var = dictionary.select("word", "freq", F.explode(_deletes(F.col("word"), 2)).alias("v"))
-    pairs = s_var.join(d_var, "v").select("token", "word", "freq").distinct()
-    pairs = pairs.withColumn("dist", F.levenshtein("token", "word")).filter(F.col("dist") <= 2)
-    best = pairs.groupBy("token").agg(F.min(F.struct("dist", (-F.col("freq")).alias("nf"), "word")).alias("b"))
+    sought = suspects.select("token", F.explode(_near_pieces(F.col("token"))).alias("p")).select("token", "p.*")
+    held = dictionary.select("word", "freq", F.explode(_pieces(F.col("word"))).alias("p")).select("word", "freq", "p.*")
+    near = sought.join(held, ["n", "k", "piece"]).withColumn("dist", F.levenshtein("token", "word", 2)).filter("dist >= 0")
+    best = near.groupBy("token").agg(F.min(F.struct("dist", (-F.col("freq")).alias("nf"), "word")).alias("b"))
     out = suspects.join(best, "token", "left")
     return out.select("token", F.coalesce(F.col("b.word"), squeeze_repeats(F.col("token"))).alias("repaired"))
 
@@ -248,16 +256,14 @@ def tfidf(df: DataFrame, key: str, text: str, vocab: DataFrame, n_docs, ngram_ma
 
 
 def document_vectors(df: DataFrame, key: str, text: str, vectors: DataFrame, dim) -> DataFrame:
-    """Mean vector of each document's known space-separated tokens (repeats counted); zeros when none is known."""
-    toks = df.select(key, F.explode(tokenize(F.col(text))).alias("word"))
-    joined = toks.join(vectors.select("word", "vector"), "word")
-    d = dim if isinstance(dim, Column) else F.lit(dim)
-    sums = joined.select(key, F.posexplode("vector").alias("j", "x")).groupBy(key, "j").agg(F.sum("x").alias("s"))
-    counts = joined.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    means = sums.join(counts, key).groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("j", (F.col("s") / F.col("n")).alias("m")))), lambda x: x["m"]).alias("__v")
-    )
-    zeros = F.array_repeat(F.lit(0.0), d)
+    """Mean vector of each document's known space-separated tokens (repeats counted); zeros when none is known.
+
+    A word is joined once per document, weighted by how often it occurs there, and vectors are summed whole.
+    """
+    words = df.select(key, F.explode(tokenize(F.col(text))).alias("word")).groupBy(key, "word").agg(F.count("*").cast("double").alias("n"))
+    known = words.join(vectors.select("word", to_ml_vector(F.col("vector").cast("array<double>")).alias("v")), "word")
+    means = known.groupBy(key).agg(vector_to_array(Summarizer.mean(F.col("v"), F.col("n"))).alias("__v"))
+    zeros = F.array_repeat(F.lit(0.0), dim if isinstance(dim, Column) else F.lit(dim))
     return df.select(key).join(means, key, "left").select(key, F.coalesce("__v", zeros).alias("vector"))
 
 

@@ -143,3 +143,24 @@ def test_keyword_counts_whole_words(spark):
     df = spark.createDataFrame([Row(author="a", text="Great! greatly GREAT_ great. IMPOSSIBLE"), Row(author=None, text="great")])
     got = rows_of(tx.keyword_counts(df, "text", "author", ["great", "impossible"]))
     assert got == [("a", 2, 1)]
+
+
+def test_repair_of_short_long_and_tied_tokens(spark):
+    long = "".join(chr(97 + i * i % 23) for i in range(1000)).replace("aa", "ab")
+    held = ["abc", "bac", "cat", "cot", "ab", "a", long, long[:500] + "zz" + long[500:], "naïve"]
+    stretched = ["caaat", "aaa", "coooooot", "hmmmm", long[:-1] + "qqq", "naïïïve"]
+    df = spark.createDataFrame([(w,) for w in held + stretched + ["cot"]], "token string")
+    got = {r.token: r.repaired for r in tx.repair_tokens(df).collect()}
+    run = re.compile(r"(.)\1{2,}")
+    words = Counter(w for w in held + ["cot"] if not run.search(w))
+    for s in (w for w in held + stretched if run.search(w)):
+        near = sorted((_lev(s, w), -n, w) for w, n in words.items() if abs(len(s) - len(w)) < 3)
+        assert got.pop(s) == (near[0][2] if near and near[0][0] <= 2 else run.sub(r"\1\1", s))
+    assert not got
+
+
+def test_mean_vectors_by_hand(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (2, "x"), (3, None), (4, "b"), (5, "")], "id int, text string")
+    vectors = spark.createDataFrame([("a", [3.0, 0.0]), ("b", [0.0, 6.0])], "word string, vector array<float>")
+    got = {r.id: r.vector for r in tx.document_vectors(docs, "id", "text", vectors, 2).collect()}
+    assert got == {1: [2.0, 2.0], 2: [0.0, 0.0], 3: [0.0, 0.0], 4: [0.0, 6.0], 5: [0.0, 0.0]}
