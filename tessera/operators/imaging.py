@@ -22,41 +22,38 @@ def embed_table(manifest: DataFrame, files: DataFrame, model_fn: Callable[[], Ca
 
     ``manifest`` has (path, class); ``files`` has (path, content) as read by the
     ``binaryFile`` source. ``model_fn`` builds the model once per task and returns a function
-    from a list of file contents to a list of vectors. A listed path without a file gets the
-    error 'missing'; a batch the model rejects is retried row by row and each failing row
+    from a list of file contents to a list of vectors. A listed path without a file, or with
+    null content, gets the error 'missing'; a batch the model rejects is retried row by row and each failing row
     gets its message.
+
+    The model runs where a file is read, so contents never cross the network; only its vectors
+    meet the manifest. It runs on all of ``files``, so leave out what isn't listed when reading.
     """
-    joined = manifest.join(files.select("path", "content"), "path", "left")
-    schema = StructType([
-        StructField("class", StringType()), StructField("name", StringType()),
-        StructField("embedding", ArrayType(FloatType())), StructField("error", StringType()),
-    ])
+
+    def attempt(model, contents: list[bytes]) -> tuple[list, list]:
+        try:
+            vectors = [[float(x) for x in v] for v in model(contents)]
+            if len(vectors) != len(contents):
+                raise ValueError(f"{len(vectors)} vectors for {len(contents)} files")
+            return vectors, [None] * len(contents)
+        except Exception as error:
+            if len(contents) == 1:
+                return [None], [f"{type(error).__name__}: {error}"]
+            single = [attempt(model, [content]) for content in contents]
+            return [v[0] for v, _ in single], [e[0] for _, e in single]
 
     def run(batches):
         model = model_fn()
         for pdf in batches:
-            names = pdf["path"].str.rsplit("/", n=1).str[-1]
-            out_vec: list = [None] * len(pdf)
-            out_err: list = [None] * len(pdf)
-            present = [i for i, c in enumerate(pdf["content"]) if c is not None]
-            for i in range(len(pdf)):
-                if pdf["content"].iloc[i] is None:
-                    out_err[i] = "missing"
-            for start in range(0, len(present), batch_size):
-                idx = present[start:start + batch_size]
-                try:
-                    vecs = model([bytes(pdf["content"].iloc[i]) for i in idx])
-                    for i, v in zip(idx, vecs):
-                        out_vec[i] = [float(x) for x in v]
-                except Exception:
-                    for i in idx:
-                        try:
-                            out_vec[i] = [float(x) for x in model([bytes(pdf["content"].iloc[i])])[0]]
-                        except Exception as exc:
-                            out_err[i] = f"{type(exc).__name__}: {exc}"
-            yield pd.DataFrame({"class": pdf["class"], "name": names, "embedding": out_vec, "error": out_err})
-
-    return joined.mapInPandas(run, schema)
+            for start in range(0, len(pdf), batch_size):
+                part = pdf.iloc[start : start + batch_size]
+                vectors, errors = attempt(model, [bytes(content) for content in part["content"]])
+                yield pd.DataFrame({"path": part["path"].to_numpy(), "embedding": vectors, "error": errors})
+
+    found = files.select("path", "content").where("content IS NOT NULL").mapInPandas(run, "path string, embedding array<float>, error string")
+    missing = F.when(F.col("found").isNull(), "missing").otherwise(F.col("error"))
+    joined = manifest.select("path", "class").join(found.withColumn("found", F.lit(True)), "path", "left")
+    return joined.select("class", F.substring_index("path", "/", -1).alias("name"), "embedding", missing.alias("error"))
 
 
 def resize_bilinear(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:

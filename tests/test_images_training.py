@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import neural as nn
 from tessera.operators.evaluation import classification_report
 from tessera.operators.features import stratified_split
+from tessera.operators.imaging import embed_table, prepare_image_table
 from tessera.plans import images as im
 from tessera.plans import launches as la
 from tessera.plans import training as tr
@@ -156,3 +157,79 @@ def test_launch_job_reads_json_feed(spark, tmp_path):
 
 def test_stratified_split_matches_duckdb(spark, sf):
     assert_matches_sql(im.image_stratified_split(spark, sf), im.IMAGE_STRATIFIED_SPLIT_SQL, sf)
+
+
+def test_dense_steps_match_one_array(spark, monkeypatch):
+    # Parts of 7 rows: their summed gradients must give the steps that the whole matrix gives.
+    monkeypatch.setattr(nn, "ROWS_PER_TASK", 7)
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(60, 4)), rng.integers(0, 3, 60)
+    rows = [(x[i].tolist(), int(y[i]), "train" if i < 45 else "test") for i in range(60)]
+    history, got = nn.dense_train(spark, spark.createDataFrame(rows, "v array<double>, y int, split string"), "v", "y", "split", 3, hidden=5,
+                                  epochs=4, eta=0.3, l2=0.01, seed=8)
+    w, tx, ty = nn.init_weights(4, 5, 3, 8), x[:45], y[:45]
+    for _ in range(4):
+        h, p = w.forward(tx)
+        p[np.arange(45), ty] -= 1
+        back = (p @ w.w2.T) * (1 - h**2)
+        w = nn.DenseWeights(w.w1 - 0.3 * (tx.T @ back / 45 + 0.02 * w.w1), w.b1 - 0.3 * back.mean(axis=0),
+                            w.w2 - 0.3 * (h.T @ p / 45 + 0.02 * w.w2), w.b2 - 0.3 * p.mean(axis=0))
+    assert np.allclose(got.flat(), w.flat())
+    _, p = w.forward(x[45:])
+    last = history.orderBy(F.desc("epoch")).first()
+    assert last.epoch == 4 and math.isclose(last.val_loss, -np.log(p[np.arange(15), y[45:]] + 1e-8).mean())
+
+
+def test_averaged_training_learns_and_stops(spark, monkeypatch):
+    monkeypatch.setattr(nn, "ROWS_PER_TASK", 100)
+    rng = np.random.default_rng(5)
+    y = rng.integers(0, 3, 600)
+    x = rng.normal(size=(600, 6)) * 0.3 + np.eye(6)[y]
+    rows = [(x[i].tolist(), int(y[i]), "test" if i % 5 == 0 else "train") for i in range(600)]
+    df = spark.createDataFrame(rows, "v array<double>, y int, split string").coalesce(1)
+    fit = lambda df, **more: nn.averaged_sgd_train(df, "v", "y", "split", 3, (16, 8), 0.1, 0.2, 32, seed=1, **more)
+    history = fit(df)
+    assert [h[0] for h in history] == list(range(1, len(history) + 1)) and history[-1][2] > 0.9
+    assert history == fit(df)
+    losses = [h[1] for h in fit(df, patience=1, epochs=40)]
+    assert len(losses) == 40 or losses[-1] >= min(losses[:-1])
+    assert fit(df.limit(0)) == []
+
+
+def test_random_search_laws(spark, tiny):
+    rows = im.random_search(spark, tiny, trials=3, epochs=3).orderBy("trial").collect()
+    assert [r.trial for r in rows] == [1, 2, 3] and all(0 <= r.val_accuracy <= 1 for r in rows)
+    assert all(getattr(r, name) in values for r in rows for name, values in im.SEARCH_SPACE.items())
+    best = max(r.val_accuracy for r in rows)
+    assert [r.trial for r in rows if r.chosen] == [next(r.trial for r in rows if r.val_accuracy == best)]
+
+
+def test_model_runs_where_files_are_read(spark, tmp_path):
+    # Made-up files: the model counts bytes, and refuses one content.
+    for name, content in {"a.png": b"12", "b.png": b"bad", "c.png": b"12345", "d.png": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    root = f"file:{tmp_path}"
+    listed = spark.createDataFrame([(f"{root}/{n}.png", c) for n, c in ("ax", "bx", "cy", "ez", "ay")], "path string, class string")
+
+    def model():
+        def sizes(contents):
+            if b"bad" in contents:
+                raise ValueError("unreadable")
+            return [[len(c)] for c in contents]
+        return sizes
+
+    found = embed_table(listed, spark.read.format("binaryFile").load(root), model, batch_size=3)
+    assert rows_of(found) == sorted([
+        ("x", "a.png", (2.0,), None), ("y", "a.png", (2.0,), None), ("x", "b.png", None, "ValueError: unreadable"),
+        ("y", "c.png", (5.0,), None), ("z", "e.png", None, "missing"),
+    ], key=repr)
+
+
+def test_prepared_pixels_by_hand(spark):
+    # A made-up 2 x 4 image of one channel: 0..7. The middle 2 x 2 stays.
+    rows = spark.createDataFrame([("i", 2, 4, 1, [float(v) for v in range(8)])], "image string, height int, width int, channels int, data array<double>")
+    got = prepare_image_table(rows, resize=None, crop=2, scale=0.5, mean=[1.0], std=[2.0]).first()
+    assert (got.channels, got.height, got.width) == (1, 2, 2) and got.inputs == [(v * 0.5 - 1) / 2 for v in (1, 2, 5, 6)]
+    # At half the size every pixel is the mean of four.
+    got = prepare_image_table(rows, resize=1, crop=None, scale=None, mean=None, std=None).first()
+    assert (got.height, got.width) == (1, 2) and got.inputs == [2.5, 4.5]
