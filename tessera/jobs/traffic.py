@@ -2,13 +2,13 @@
 
     python -m tessera.jobs.traffic to-parquet      INPUT OUTPUT   # raw records to day-partitioned Parquet
     python -m tessera.jobs.traffic consolidate     INPUT OUTPUT   # day folders to one dataset
-    python -m tessera.jobs.traffic publish-stream  INPUT TOPIC --checkpoint DIR [--servers HOSTS]
+    python -m tessera.jobs.traffic publish-stream  INPUT TOPIC --checkpoint DIR [--servers HOSTS] [--cap ROWS]
     python -m tessera.jobs.traffic publish-batch   INPUT TOPIC [--servers HOSTS]
     python -m tessera.jobs.traffic class-count     INPUT OUTPUT --checkpoint DIR
     python -m tessera.jobs.traffic minute-count    INPUT OUTPUT --checkpoint DIR
     python -m tessera.jobs.traffic class-window-count INPUT OUTPUT --checkpoint DIR
     python -m tessera.jobs.traffic sliding-count   INPUT OUTPUT --checkpoint DIR
-    python -m tessera.jobs.traffic pipeline        INPUT WORKDIR [--servers HOSTS]
+    python -m tessera.jobs.traffic pipeline        INPUT WORKDIR [--servers HOSTS] [--cap ROWS]
 
 INPUT of the record jobs is a Parquet table or folder of raw records (record_id, source_file,
 landed_at, body), or with --json a folder of landed day folders of JSON-lines files.
@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--checkpoint")
     parser.add_argument("--servers")
+    parser.add_argument("--cap", type=int, help="publish at most so many rows, over all runs with this checkpoint; no limit by default")
     parser.add_argument("--multiline", action="store_true", help="each landed file holds one record or array over many lines")
     parser.add_argument("--json", action="store_true", help="INPUT is a folder of landed JSON day folders")
     parser.add_argument("--max-files-per-trigger", type=int)
@@ -54,12 +55,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "consolidate":
         tf.consolidate(spark, args.input, args.output)
     elif args.command == "publish-stream":
-        tf.publish_records_stream(spark, args.input, args.output, args.checkpoint, args.servers,
+        tf.publish_records_stream(spark, args.input, args.output, args.checkpoint, args.servers, args.cap,
                                   max_files_per_trigger=args.max_files_per_trigger)
     elif args.command == "publish-batch":
         sinks.publish_batch(spark.read.schema(tf.RECORD_SCHEMA).parquet(args.input), args.output, args.servers)
     elif args.command == "pipeline":
-        state = tf.files_to_window_counts(spark, raw(), args.output, args.servers)
+        state = tf.files_to_window_counts(spark, raw(), args.output, args.servers, args.cap)
         state.write.mode("overwrite").parquet(f"{args.output}/final")
     else:
         build, keys = COUNTS[args.command]

@@ -39,6 +39,19 @@ def test_traffic_chain_counts_files_that_land_later_in_a_day(spark, tiny):
     assert noon != whole == counts(traffic.files_to_window_counts(spark, raw, work))
 
 
+def test_traffic_chain_counts_what_a_landed_file_grows_by(spark, tmp_path):
+    # Made-up records of one file that is written on between runs; equal ones count as often as they were sent.
+    body = lambda minute: json.dumps({"DATA HORA": f"2024-05-01T08:{minute:02d}:00", "CLASSIFICAÇÃO": "car"})
+    landed, work = tmp_path / "in" / "20240501", new_path(spark, "chain")
+    landed.mkdir(parents=True)
+    lines = [body(1), body(1), body(2)]
+    for more in ([], [body(2), body(1)], [], [body(9)]):
+        lines += more
+        (landed / "20240501_08.json").write_text("\n".join(lines))
+        counts = traffic.files_to_window_counts(spark, traffic.read_landed_json(spark, f"file:{tmp_path}/in"), work)
+        assert sum(r["count"] for r in counts.collect()) == len(lines)
+
+
 def test_folder_tables_stream_by_uri(spark, tiny, tmp_path):
     table = spark.read.parquet(f"{tiny}/trips.parquet")
     folder = f"file:{tmp_path}/trips.parquet"
