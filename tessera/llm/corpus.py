@@ -89,11 +89,12 @@ def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
-    """How much of every document is covered by strings of 400 bytes that occur elsewhere, and a digest of the rest."""
+    """Whether and how much every document is covered by strings of 400 bytes that occur elsewhere, and a digest of the rest."""
     cut = cut_repeats(table(spark, base, "documents"), span=400, keep_first=False)
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("removed") > 0).alias("repeated"),
     )
 
 

@@ -30,6 +30,7 @@ BLOCK = 16
 BASE = 0x9E3779B97F4A7C15 | 1
 SLICE_BYTES = 2 << 20
 PLACE_BITS = np.uint64(28)
+SALTS = 64
 
 
 class RollingHash:
@@ -56,8 +57,14 @@ class RollingHash:
         return x ^ (x >> np.uint64(32))
 
 
-def anchors(data: np.ndarray) -> np.ndarray:
-    """For each window start, where the lowest hash of eight bytes lies among the first ``REACH`` places."""
+def anchors(data: np.ndarray, longest: int = 1 << int(PLACE_BITS)) -> np.ndarray:
+    """For each window start, where the lowest hash of eight bytes lies among the first ``REACH`` places.
+
+    Data beyond ``longest``, for which places have no room beside the hashes, are done in overlapping parts.
+    """
+    if len(data) > longest:
+        step = longest - REACH - 8
+        return np.concatenate([anchors(data[i : i + longest])[:step] + i for i in range(0, len(data), step)])
     key = np.zeros(len(data), np.uint64)
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     for i in range(8):
@@ -172,6 +179,19 @@ def _parts(edges: DataFrame, block: int) -> DataFrame:
     return edges.mapInArrow(run, schema)
 
 
+def _join_counted(rows: DataFrame, counted: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` joined with ``counted``, a written table that tells how many ``times`` each of its ``keys`` is among them.
+
+    A key with over a thousandth of the rows, of which there are fewer than a thousand, has its rows dealt over ``SALTS`` tasks.
+    """
+    key = F.xxhash64(*keys)
+    total = counted.agg(F.sum("times")).first()[0] or 0
+    busy = key.isin([r[0] for r in counted.where(F.col("times") * 1000 > total).select(key).collect()])
+    dealt = rows.withColumn("salt", F.when(busy, F.pmod(F.xxhash64("id", "mark", "at"), F.lit(SALTS)).cast("int")).otherwise(0))
+    salts = F.when(busy, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.join(counted.withColumn("salt", F.explode(salts)), [*keys, "salt"]).drop("salt", "times")
+
+
 def _settle(stretches: DataFrame, extra: str, keep_first: bool) -> tuple[DataFrame, DataFrame]:
     """Runs of windows known to be repeated, as ``id``, ``mark``, ``at``, ``to``; and the stretches to look into, one of each kind.
 
@@ -181,7 +201,7 @@ def _settle(stretches: DataFrame, extra: str, keep_first: bool) -> tuple[DataFra
     place = F.struct("id", "mark", "at", "n", extra)
     firsts = stretches.groupBy("core", "whole").agg(F.min(place).alias("first"), F.count("*").alias("times"))
     firsts = materialize(firsts, spark, "stretches")
-    repeated = stretches.join(firsts.where("times > 1"), ["core", "whole"])
+    repeated = _join_counted(stretches, firsts.where("times > 1"), "core", "whole")
     repeated = repeated.where(~place.eqNullSafe(F.col("first"))) if keep_first else repeated
     mixed = firsts.groupBy("core").agg(F.count("*").alias("wholes")).where("wholes > 1").select("core")
     return (
@@ -192,8 +212,9 @@ def _settle(stretches: DataFrame, extra: str, keep_first: bool) -> tuple[DataFra
 
 def _shared(stretches: DataFrame) -> DataFrame:
     """Those whose core occurs more than once, as a written table."""
-    cores = stretches.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
-    return materialize(stretches.join(cores, "core"), stretches.sparkSession, "stretches")
+    spark = stretches.sparkSession
+    cores = materialize(stretches.groupBy("core").agg(F.count("*").alias("times")).where("times > 1"), spark, "cores")
+    return materialize(_join_counted(stretches, cores, "core"), spark, "stretches")
 
 
 def _same_text() -> Column:

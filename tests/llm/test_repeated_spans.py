@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from tessera.llm.repeated_spans import cut_repeats
+from tessera.llm.repeated_spans import anchors, cut_repeats
 
 SPAN = 300
 
@@ -64,3 +65,18 @@ def test_repeated_rows_and_empty_table(spark):
     found = cut_repeats(df, span=SPAN, keep_first=False).collect()
     assert sorted(len(r.kept) for r in found) == [0, 0, 5, 5]
     assert cut_repeats(df.limit(0), span=SPAN).collect() == []
+
+
+def test_anchors_in_parts_are_those_of_the_whole():
+    data = np.random.default_rng(6).integers(97, 100, 5000).astype(np.uint8)
+    data[1000:2500] = 97
+    assert (anchors(data, 700) == anchors(data)).all()
+
+
+def test_one_passage_in_most_documents(spark):
+    passage = " ".join(f"word{i}" for i in range(90))
+    rows = [(i, f"{i} begins {passage} and ends {i}" if i % 4 else f"nothing {i}" * 60) for i in range(800)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = cut_repeats(df, span=SPAN, keep_first=False).collect()
+    shared = len(f" begins {passage} and ends ")
+    assert all(len(r.removed) == 1 and r.n_bytes - len(r.kept) in range(shared, shared + 5) for r in found if r.doc_id % 4)
