@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import parse_vector, squared_distance
+from tessera.functions.vectors import parse_vector, squared_distance, vector_to_columns
 from tessera.operators import clustering as km
 from tessera.operators import evaluation as ev
 from tessera.operators import neural as nn
@@ -51,6 +51,17 @@ def usable_embeddings(spark: SparkSession, base: str) -> DataFrame:
     return embedding_vector_parse(spark, base).filter(F.col("dim") == EMBEDDING_DIM)
 
 
+def embedding_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Usable embeddings as one column per value, ``e0`` to ``e511``, for tools that take flat tables."""
+    return usable_embeddings(spark, base).select("image", "class", *vector_to_columns(F.col("vector"), EMBEDDING_DIM))
+
+
+EMBEDDING_COLUMNS_SQL = f"""
+SELECT image, class, {", ".join(f"v[{i + 1}] AS e{i}" for i in range(EMBEDDING_DIM))}
+FROM (SELECT image, class, TRY_CAST(embeddings_str AS DOUBLE[]) AS v FROM image_embeddings) WHERE len(v) = {EMBEDDING_DIM}
+"""
+
+
 def usable_table(spark: SparkSession, base: str) -> DataFrame:
     """Usable embeddings written once to the work folder.
 

@@ -21,6 +21,7 @@ from tests.conftest import assert_matches_sql, rows_of
 
 CASES = [
     (im.embedding_vector_parse, im.EMBEDDING_VECTOR_PARSE_SQL),
+    (im.embedding_columns, im.EMBEDDING_COLUMNS_SQL),
     (im.image_class_distribution, im.IMAGE_CLASS_DISTRIBUTION_SQL),
     (im.image_holdout_split, im.IMAGE_HOLDOUT_SPLIT_SQL),
     (im.nearest_images, im.NEAREST_IMAGES_SQL),
