@@ -284,9 +284,9 @@ def successive_paths(g: Graph, entity: str, edge_id: str, start: str, fmt: str,
         "k", F.array("e", "next_e").alias("edges"), F.array("w", "next_w").alias("weights"),
         F.array("src", "dst", "next_dst").alias("vertices"), F.array("city_src", "city_dst", "city_next_dst").alias("cities"),
     )
-    # A path of three is two paths of two that share their middle edge.
+    # A path of three is two paths of two that share their middle edge. Both sides grow with the edges, so neither may be broadcast.
     last = two.select(F.col("edges")[0].alias("shared"), *(F.element_at(c, -1).alias(f"last_{c}") for c in ("edges", "weights", "vertices", "cities")))
-    three = two.join(last, F.col("edges")[1] == F.col("shared")).select(
+    three = two.join(last.hint("merge"), F.col("edges")[1] == F.col("shared")).select(
         "k", *(F.array_append(c, F.col(f"last_{c}")).alias(c) for c in ("edges", "weights", "vertices", "cities"))
     )
     return two.union(three).select(

@@ -86,3 +86,9 @@ def test_single_station_jobs(spark, small_graph):
     sub = {r.name: r.edge_count for r in tp.station_subgraph(spark, small_graph, "A").collect()}
     assert sub == {"A": 6, "B": 2, "C": 2}
     assert rows_of(tp.trip_graph_summary(spark, small_graph)) == [(4, 9)]
+
+
+def test_long_paths_are_not_broadcast(spark, small_graph, capsys):
+    """Paths grow with the trips, so they must be joined with each other by a shuffle however small they look."""
+    tp.bike_trip_paths(spark, small_graph).explain()
+    assert any("SortMergeJoin" in line and "shared" in line for line in capsys.readouterr().out.splitlines())
