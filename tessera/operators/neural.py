@@ -26,6 +26,8 @@ from tessera.session import materialize
 
 # Rows that one task trains on; they are held in memory.
 ROWS_PER_TASK = 10_000
+# Rows that are turned into a matrix together.
+SLICE_ROWS = 1_000
 
 
 @dataclass
@@ -83,20 +85,32 @@ def init_weights(n_in: int, hidden: int, n_out: int, seed: int = 0, scale: float
     )
 
 
-def _training_rows(df: DataFrame, features: str, label: str, split: str) -> DataFrame:
+def training_rows(df: DataFrame, features: str, label: str, split: str) -> DataFrame:
     """``x``, ``y`` and ``held`` (not a 'train' row), cached in parts of at most about ``ROWS_PER_TASK`` rows.
 
-    They are written first, as every epoch would otherwise plan anew how the rows came about.
+    They are written first, as every epoch would otherwise plan anew how the rows came about. ``x`` holds the features as the
+    bytes of 64-bit floats, which reach Python as they are, where arrays are converted number by number in every epoch.
     """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(first, SLICE_ROWS)
+                x = part.column("x").flatten().to_numpy().astype(np.float64, copy=False).reshape(part.num_rows, -1)
+                yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in x], pa.binary()), part.column("y"), part.column("held")], names=["x", "y", "held"])
+
     rows = df.select(F.col(features).alias("x"), F.col(label).cast("int").alias("y"), (~F.col(split).eqNullSafe("train")).alias("held"))
-    rows = materialize(rows, df.sparkSession, "training-rows")
+    rows = materialize(rows.mapInArrow(pack, "x binary, y int, held boolean"), df.sparkSession, "training-rows")
     return rows.repartition(max(1, -(-rows.count() // ROWS_PER_TASK))).persist()
 
 
-def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The batch's features as a matrix, its labels, and which rows are held out."""
-    x = batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1).astype(np.float64)
-    return x, batch.column("y").to_numpy().astype(np.int64), batch.column("held").to_numpy(zero_copy_only=False)
+def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of the batches: the features as a matrix, the labels, and which rows are held out."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(first, SLICE_ROWS)
+            x = np.frombuffer(b"".join(part.column("x").to_pylist())).reshape(part.num_rows, -1)
+            yield x, part.column("y").to_numpy().astype(np.int64), part.column("held").to_numpy(zero_copy_only=False)
 
 
 def _scores(probs: np.ndarray, y: np.ndarray, eps: float) -> np.ndarray:
@@ -110,8 +124,7 @@ def _gradient_pass(data: DataFrame, weights: DenseWeights, eps: float) -> tuple[
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size + 6)
-        for batch in batches:
-            x, y, held = _arrays(batch)
+        for x, y, held in _arrays(batches):
             h, p = weights.forward(x)
             total[size : size + 3] += _scores(p[~held], y[~held], eps)
             total[size + 3 :] += _scores(p[held], y[held], eps)
@@ -134,12 +147,12 @@ def dense_train(spark: SparkSession, df: DataFrame, features: str, label: str, s
     scored. Returns the per-epoch history (train and validation loss and accuracy at each
     epoch's end) and the final weights. The input is cached for the epochs and released.
     """
-    data = _training_rows(df, features, label, split)
+    data = training_rows(df, features, label, split)
     try:
         first = data.first()
         if first is None:
             raise ValueError("no rows to train on")
-        w = init_weights(len(first.x), hidden, n_out, seed)
+        w = init_weights(len(first.x) // 8, hidden, n_out, seed)
         history = []
         for epoch in range(epochs + 1):
             grad, (n, loss, right), (held, held_loss, held_right) = _gradient_pass(data, w, eps)
@@ -237,7 +250,17 @@ def _sgd_pass(layers, x: np.ndarray, y: np.ndarray, learning_rate: float, dropou
 def averaged_sgd_train(df: DataFrame, features: str, label: str, split: str, n_out: int, hidden: tuple[int, ...],
                        learning_rate: float, dropout: float, batch_size: int, epochs: int = 20, patience: int = 3,
                        seed: int = 0, eps: float = 1e-8) -> list[tuple[int, float, float]]:
-    """Train a ReLU network by mini-batch SGD inside each partition, averaging weights after every epoch.
+    """:func:`averaged_sgd_epochs` over the rows of ``df``, of which those with ``split`` 'train' shape the weights."""
+    data = training_rows(df, features, label, split)
+    try:
+        return averaged_sgd_epochs(data, n_out, hidden, learning_rate, dropout, batch_size, epochs, patience, seed, eps)
+    finally:
+        data.unpersist()
+
+
+def averaged_sgd_epochs(data: DataFrame, n_out: int, hidden: tuple[int, ...], learning_rate: float, dropout: float,
+                        batch_size: int, epochs: int = 20, patience: int = 3, seed: int = 0, eps: float = 1e-8) -> list[tuple[int, float, float]]:
+    """Train a ReLU network by mini-batch SGD inside each partition of :func:`training_rows`, averaging weights after every epoch.
 
     Each epoch is one Spark job: every partition runs one pass of shuffled mini-batches of
     ``batch_size`` over its own 'train' rows (with dropout), starting from the shared weights.
@@ -247,46 +270,42 @@ def averaged_sgd_train(df: DataFrame, features: str, label: str, split: str, n_o
     ``patience`` epochs without a lower validation loss. Returns (epoch, val_loss, val_accuracy)
     for each epoch trained; nothing without rows.
     """
-    data = _training_rows(df, features, label, split)
-    try:
-        first = data.first()
-        if first is None:
-            return []
-        sizes = [len(first.x), *hidden, n_out]
-        shapes = list(zip(sizes[:-1], sizes[1:]))
-        rng = np.random.default_rng(seed)
-        layers = [(rng.normal(0, np.sqrt(2.0 / a), (a, b)), np.zeros(b)) for a, b in shapes]
-        history, best_loss, waited = [], None, 0
-        for epoch in range(epochs + 1):
-            current = _flatten(layers)
-            train_now = epoch < epochs
-
-            def step(batches, current=current, epoch=epoch, train_now=train_now):
-                parts = [_arrays(batch) for batch in batches if batch.num_rows]
-                if not parts:
-                    return
-                x, y, held = (np.concatenate(part) for part in zip(*parts))
-                ls = _unflatten(current.copy(), shapes)
-                number = TaskContext.get().partitionId()
-                scores = _scores(_relu_forward(ls, x[held])[2], y[held], eps)
-                x, y = x[~held], y[~held]
-                if train_now:
-                    ls = _sgd_pass(ls, x, y, learning_rate, dropout, batch_size, np.random.default_rng([seed, epoch, number]))
-                total = np.concatenate([_flatten(ls) * len(y), [len(y)], scores])
-                yield sliced(number, np.arange(len(total)), total)
-
-            total = summed(data.mapInArrow(step, PART_SCHEMA), len(current) + 4)
-            n, held, loss, right = total[-4:]
-            if epoch > 0 and held:
-                history.append((epoch, float(loss / held), float(right / held)))
-                if best_loss is None or loss / held < best_loss:
-                    best_loss, waited = loss / held, 0
-                else:
-                    waited += 1
-                    if waited >= patience:
-                        break
-            if train_now and n:
-                layers = _unflatten(total[:-4] / n, shapes)
-        return history
-    finally:
-        data.unpersist()
+    first = data.first()
+    if first is None:
+        return []
+    sizes = [len(first.x) // 8, *hidden, n_out]
+    shapes = list(zip(sizes[:-1], sizes[1:]))
+    rng = np.random.default_rng(seed)
+    layers = [(rng.normal(0, np.sqrt(2.0 / a), (a, b)), np.zeros(b)) for a, b in shapes]
+    history, best_loss, waited = [], None, 0
+    for epoch in range(epochs + 1):
+        current = _flatten(layers)
+        train_now = epoch < epochs
+
+        def step(batches, current=current, epoch=epoch, train_now=train_now):
+            parts = list(_arrays(batches))
+            if not parts:
+                return
+            x, y, held = (np.concatenate(part) for part in zip(*parts))
+            ls = _unflatten(current.copy(), shapes)
+            number = TaskContext.get().partitionId()
+            scores = _scores(_relu_forward(ls, x[held])[2], y[held], eps)
+            x, y = x[~held], y[~held]
+            if train_now:
+                ls = _sgd_pass(ls, x, y, learning_rate, dropout, batch_size, np.random.default_rng([seed, epoch, number]))
+            total = np.concatenate([_flatten(ls) * len(y), [len(y)], scores])
+            yield sliced(number, np.arange(len(total)), total)
+
+        total = summed(data.mapInArrow(step, PART_SCHEMA), len(current) + 4)
+        n, held, loss, right = total[-4:]
+        if epoch > 0 and held:
+            history.append((epoch, float(loss / held), float(right / held)))
+            if best_loss is None or loss / held < best_loss:
+                best_loss, waited = loss / held, 0
+            else:
+                waited += 1
+                if waited >= patience:
+                    break
+        if train_now and n:
+            layers = _unflatten(total[:-4] / n, shapes)
+    return history

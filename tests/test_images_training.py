@@ -234,3 +234,10 @@ def test_prepared_pixels_by_hand(spark):
     # At half the size every pixel is the mean of four.
     got = prepare_image_table(rows, resize=1, crop=None, scale=None, mean=None, std=None).first()
     assert (got.height, got.width) == (1, 2) and got.inputs == [2.5, 4.5]
+
+
+def test_random_search_prepares_rows_once(spark, tiny, monkeypatch):
+    made, prepare = [], nn.training_rows
+    monkeypatch.setattr(nn, "training_rows", lambda *args: made.append(prepare(*args)) or made[-1])
+    im.random_search(spark, tiny, trials=2, epochs=1)
+    assert len(made) == 1 and made[0].schema["x"].dataType.typeName() == "binary"
