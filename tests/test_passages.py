@@ -164,3 +164,12 @@ def test_mean_vectors_by_hand(spark):
     vectors = spark.createDataFrame([("a", [3.0, 0.0]), ("b", [0.0, 6.0])], "word string, vector array<float>")
     got = {r.id: r.vector for r in tx.document_vectors(docs, "id", "text", vectors, 2).collect()}
     assert got == {1: [2.0, 2.0], 2: [0.0, 0.0], 3: [0.0, 0.0], 4: [0.0, 6.0], 5: [0.0, 0.0]}
+
+
+def test_regressions_share_their_inputs(spark, tiny, monkeypatch):
+    made, build = [], ps._vector_rows
+    monkeypatch.setattr(ps, "_vector_rows", lambda *args: made.append(1) or build(*args))
+    data = ps.author_data(ps.passages(spark, tiny), spark.createDataFrame([("the",)], "word string"))
+    for strength in (5.0, 0.5):
+        assert ps.logistic_predictions(data, strength, max_iter=3).test.count() > 0
+    assert len(made) == 1
