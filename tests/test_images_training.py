@@ -14,6 +14,7 @@ from tessera.operators import neural as nn
 from tessera.operators.evaluation import classification_report
 from tessera.operators.features import stratified_split
 from tessera.operators.imaging import embed_table, prepare_image_table
+from tessera.operators.neighbours import near_neighbours
 from tessera.plans import images as im
 from tessera.plans import launches as la
 from tessera.plans import training as tr
@@ -241,3 +242,21 @@ def test_random_search_prepares_rows_once(spark, tiny, monkeypatch):
     monkeypatch.setattr(nn, "training_rows", lambda *args: made.append(prepare(*args)) or made[-1])
     im.random_search(spark, tiny, trials=2, epochs=1)
     assert len(made) == 1 and made[0].schema["x"].dataType.typeName() == "binary"
+
+
+def test_neighbours_are_found_where_some_vectors_are_near_to_all(spark):
+    """Made-up vectors of very different spread: those near the middle are everyone's neighbours, whatever the nearest centre."""
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(4000, 64)) * rng.uniform(0.3, 2, (4000, 1)) + 4 * np.eye(64)[rng.integers(0, 3, 4000)]
+    names = np.array([f"i{i:04}" for i in range(4000)])
+    rows = spark.createDataFrame(list(zip(names.tolist(), x.tolist())), "image string, vector array<double>")
+    got = {}
+    for r in near_neighbours(rows, 5, 100, 12, 7).collect():
+        got.setdefault(r.image, []).append((r.rank, r.neighbour, r.distance))
+    right = 0
+    for i in range(0, 4000, 20):
+        exact = np.sqrt(((x - x[i]) ** 2).sum(1))
+        exact[i] = np.inf
+        right += len({n for _, n, _ in got[names[i]]} & set(names[np.argsort(exact)[:5]]))
+        assert all(math.isclose(d, exact[int(n[1:])]) for _, n, d in got[names[i]])
+    assert right / 1000 >= 0.9
