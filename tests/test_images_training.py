@@ -129,6 +129,40 @@ def test_classification_report_small(spark):
     assert rep["weighted avg"].recall == pytest.approx(0.5 * 2 / 4 + 1 * 1 / 4)
 
 
+def test_report_reads_predictions_once(spark):
+    """Nulls are no class but count as images, and a prediction outside the given classes is only a miss."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([("a", "a"), ("a", "b"), ("b", None), (None, "b"), (None, None), ("c", "z")], "t string, p string")
+    got = rows_of(classification_report(rows.mapInArrow(counted, rows.schema), "t", "p").select("label", "precision", "recall", "support"))
+    assert read.value == 6
+    assert got == sorted([("a", 1.0, 0.5, 2), ("b", 0.0, 0.0, 1), ("c", 0.0, 0.0, 1), ("z", 0.0, 0.0, 0), ("accuracy", None, None, 6),
+                          ("macro avg", 0.25, 0.125, 4), ("weighted avg", 0.5, 0.25, 4)], key=repr)
+    classes = spark.createDataFrame([("a",), ("c",), ("new",), (None,)], "c string")
+    given = rows_of(classification_report(rows, "t", "p", classes).select("label", "precision", "recall", "support"))
+    assert [r for r in given if " " not in r[0]] == [("a", 1.0, 0.5, 2), ("accuracy", None, None, 6), ("c", 0.0, 0.0, 1), ("new", 0.0, 0.0, 0)]
+
+
+def test_training_vectors_are_not_shuffled_for_their_labels(spark, tiny, monkeypatch, capsys):
+    class Planned(Exception):
+        pass
+
+    def planned(train, *args, **more):
+        train.explain()
+        raise Planned
+
+    monkeypatch.setattr(nn, "mlp_classifier", planned)
+    with pytest.raises(Planned):
+        im.frozen_embedding_head(spark, tiny)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_history_summary_stop_epochs(spark):
     # Made-up validation losses for the test: patience 3 stops at epoch 8, patience 5 at epoch 15.
     losses = [0.72, 0.61, 0.55, 0.52, 0.50, 0.51, 0.505, 0.503, 0.49, 0.48, 0.485, 0.49, 0.481, 0.483, 0.482,
