shortest_strict_bike_cycle: search the shortest trips first

Symptom: Finding one cycle shuffled far more than the trips it was read from, and the shuffle grew with trips times stations.
Evidence: With 300,000 trips, each middle trip was paired with every possible third station, 1.6 million rows, which were shuffled with their station names for each of two running minima and for two joins back.
Fix: The shortest tenth of the trips is searched first; what it finds bounds how long any trip of the answer can be, so longer trips are left out of all joins, and the running minima follow each other without joins back.
Effect: at 1 GB of input CPU 931 -> 211 s, shuffle 5.53 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.06 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 409 -> 159 MB; at 6 GB of input CPU 3356 -> 313 s, shuffle 33.55 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.35 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 436 -> 151 MB; with hot keys, at 1 GB of input CPU 1426 -> 247 s, shuffle 8.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.06 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 805 -> 117 MB.

@@ -12,12 +12,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import epoch_seconds
 from tessera.functions.geo import planar_km
 from tessera.operators.sequences import next_in_sequence
+from tessera.session import materialize
+
+# Share of the edges, lightest first, that is searched for a light cycle before any other edge.
+LIGHT_SHARE = 0.1
 
 
 @dataclass
@@ -134,11 +138,9 @@ def shortest_entity_cycle(g: Graph, entity: str, weight: str, trip_id: str) -> D
 def shortest_strict_entity_cycle(g: Graph, entity: str, weight: str, trip_id: str, start: str, fmt: str) -> DataFrame:
     """As :func:`shortest_entity_cycle`, with three different edges whose start times strictly increase.
 
-    For a middle edge e2 (b->c at time s2) and a closing vertex a, the best first edge is the
-    lightest a->b edge of the entity starting before s2, and the best last edge the lightest
-    c->a edge starting after s2. Both are running minima over time-ordered edges of one
-    (entity, src, dst) route, taken with windows, so the plan grows with the number of edges
-    times the number of routes into b, never with all triples of an entity's edges.
+    The lightest edges are searched first. A cycle with any other edge weighs more than the heaviest of them and twice the
+    lightest edge of all, so a cycle up to that weight is the answer. A heavier one still tells how heavy an edge of the
+    answer can be, and only edges up to that weight are searched then; all edges are if the first ones hold no cycle.
     """
     edges = (
         vertex_edges(g)
@@ -147,49 +149,54 @@ def shortest_strict_entity_cycle(g: Graph, entity: str, weight: str, trip_id: st
         .filter(F.col("s").isNotNull())
         .select(F.col(entity).alias("k"), "src", "dst", "s", F.col(weight).cast("bigint").alias("w"), F.col(trip_id).alias("t"))
     )
+    weights = g.edges.select(F.col(weight).cast("bigint").alias("w"))
+    least, light = weights.agg(F.min("w"), F.percentile_approx("w", LIGHT_SHARE)).first()
+    cycle = _strict_cycle(edges.filter(F.col("w") <= F.lit(light)), entity)
+    found = cycle.first()
+    if found is None:
+        return _strict_cycle(edges, entity)
+    if found.total_duration <= light + 2 * least:
+        return edges.sparkSession.createDataFrame([found], cycle.schema)
+    return _strict_cycle(edges.filter(F.col("w") <= found.total_duration - 2 * least), entity)
+
+
+def _strict_cycle(edges: DataFrame, entity: str) -> DataFrame:
+    """The lightest cycle of three ``edges`` in strictly increasing time.
+
+    For a middle edge e2 (b->c at time s2) and a closing vertex a, the best first edge is the
+    lightest a->b edge of the entity starting before s2, and the best last edge the lightest
+    c->a edge starting after s2. Both are running minima over time-ordered edges of one
+    (entity, src, dst) route, taken with windows, so the plan grows with the number of edges
+    times the number of routes into b, never with all triples of an entity's edges.
+    """
+    edges = materialize(edges, edges.sparkSession, "cycle-edges")
     routes = edges.select("k", "src", "dst").distinct()
     # Middle edges e2 = b->c, paired with every a that has an a->b route and a c->a route.
-    mids = edges.select("k", F.col("src").alias("b_"), F.col("dst").alias("c"), F.col("s").alias("s2"), F.col("w").alias("w2"), F.col("t").alias("t2"))
+    mids = edges.filter(F.col("t").isNotNull()).select(
+        "k", F.col("src").alias("b_"), F.col("dst").alias("c"), F.col("s").alias("s2"), F.col("w").alias("w2"), F.col("t").alias("t2")
+    )
     into_b = routes.select("k", F.col("src").alias("a"), F.col("dst").alias("b_"))
     from_c = routes.select("k", F.col("src").alias("c"), F.col("dst").alias("a"))
-    probes = mids.join(into_b, ["k", "b_"]).join(from_c, ["k", "c", "a"])
-    first = _running_best(edges, probes, before=True)
-    last = _running_best(edges, probes, before=False)
-    cycles = (
-        probes.join(first, ["k", "a", "b_", "c", "t2"])
-        .join(last, ["k", "a", "b_", "c", "t2"])
-        .filter(F.col("w1").isNotNull() & F.col("w3").isNotNull())
-    )
+    cycles = mids.join(into_b, ["k", "b_"]).join(from_c, ["k", "c", "a"])
+    cycles = _add_lightest(cycles, edges, "a", "b_", "1", F.col("s2"))
+    cycles = _add_lightest(cycles, edges, "c", "a", "3", F.col("s2").desc())
     return _best_cycle(cycles, entity)
 
 
-def _running_best(edges: DataFrame, probes: DataFrame, before: bool) -> DataFrame:
-    """For each probe, the lightest edge on the probe's first (before) or last (after) route.
+def _add_lightest(cycles: DataFrame, edges: DataFrame, src: str, dst: str, place: str, order: Column) -> DataFrame:
+    """Adds weight and id of the lightest edge on the route ``src`` -> ``dst`` that comes before ``s2`` in ``order``.
 
-    Edges and probes of one route are unioned and ordered by time; a running minimum of
-    (weight, id) over edges strictly before (or after) the probe time is read at each probe.
+    Edges and cycles of one route are unioned and put in order; each cycle reads a running minimum of (weight, id).
+    Cycles without such an edge are left out.
     """
-    if before:
-        route_src, route_dst, wname, tname = "a", "b_", "w1", "t1"
-    else:
-        route_src, route_dst, wname, tname = "c", "a", "w3", "t3"
-    e = edges.select("k", F.col("src").alias("r_src"), F.col("dst").alias("r_dst"), "s",
-                     F.struct(F.col("w"), F.col("t")).alias("cand"), F.lit(None).cast("struct<a:string,b_:string,c:string,t2:bigint>").alias("probe"))
-    p = probes.select("k", F.col(route_src).alias("r_src"), F.col(route_dst).alias("r_dst"), F.col("s2").alias("s"),
-                      F.lit(None).cast("struct<w:bigint,t:bigint>").alias("cand"),
-                      F.struct(F.col("a"), F.col("b_"), F.col("c"), F.col("t2").cast("bigint").alias("t2")).alias("probe"))
-    both = e.unionByName(p)
-    # At equal times a probe sorts before the edges, so in either direction an edge starting
-    # at the probe's own time is never counted: the time order is strict.
-    tie = F.when(F.col("probe").isNull(), 1).otherwise(0)
-    if before:
-        w = Window.partitionBy("k", "r_src", "r_dst").orderBy(F.col("s"), tie).rowsBetween(Window.unboundedPreceding, -1)
-    else:
-        w = Window.partitionBy("k", "r_src", "r_dst").orderBy(F.col("s").desc(), tie).rowsBetween(Window.unboundedPreceding, -1)
-    best = F.min("cand").over(w)
-    out = both.withColumn("best", best).filter(F.col("probe").isNotNull())
-    return out.select("k", F.col("probe.a").alias("a"), F.col("probe.b_").alias("b_"), F.col("probe.c").alias("c"),
-                      F.col("probe.t2").alias("t2"), F.col("best.w").alias(wname), F.col("best.t").alias(tname))
+    e = edges.select("k", F.col("src").alias(src), F.col("dst").alias(dst), F.col("s").alias("s2"), F.struct("w", "t").alias("edge"))
+    # At equal times a cycle sorts before the edges, so in either direction an edge starting
+    # at the middle edge's own time is never counted: the time order is strict.
+    route = Window.partitionBy("k", src, dst).orderBy(order, F.col("edge").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
+    both = cycles.unionByName(e, allowMissingColumns=True).withColumn("best", F.min("edge").over(route))
+    return both.filter(F.col("edge").isNull() & F.col("best").isNotNull()).select(
+        *cycles.columns, F.col("best.w").alias(f"w{place}"), F.col("best.t").alias(f"t{place}")
+    )
 
 
 def _best_cycle(cycles: DataFrame, entity: str) -> DataFrame:

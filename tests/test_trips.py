@@ -1,8 +1,12 @@
 """Trip-graph jobs against DuckDB at sf0.01, and motif edge cases on a hand-made graph."""
 
+import itertools
+import random
+
 import pytest
 from pyspark.sql import Row
 
+from tessera.operators import graph as gr
 from tessera.plans import trips as tp
 from tests.conftest import assert_matches_sql, rows_of
 
@@ -92,3 +96,35 @@ def test_long_paths_are_not_broadcast(spark, small_graph, capsys):
     """Paths grow with the trips, so they must be joined with each other by a shuffle however small they look."""
     tp.bike_trip_paths(spark, small_graph).explain()
     assert any("SortMergeJoin" in line and "shared" in line for line in capsys.readouterr().out.splitlines())
+
+
+def strict_cycle(spark, edges):
+    """The operator's answer for (id, entity, src, dst, minute, weight) edges, and the one found by trying all triples."""
+    rows = [(i, k, a, b, None if m is None else f"9/1/2015 8:{m:02}", w) for i, k, a, b, m, w in edges]
+    g = gr.build_graph(spark.createDataFrame([(v,) for v in "ABCD"], "name string"),
+                       spark.createDataFrame(rows, "id int, bike int, a string, b string, at string, w int"), "name", "a", "b")
+    got = rows_of(gr.shortest_strict_entity_cycle(g, "bike", "w", "id", "at", "M/d/yyyy H:mm"))
+    usable = [e for e in edges if None not in e and {e[2], e[3]} <= set("ABCD")]
+    cycles = [(x[5] + y[5] + z[5], x[0], y[0], z[0], x[2], y[2], z[2], x[1]) for x, y, z in itertools.product(usable, repeat=3)
+              if x[1] == y[1] == z[1] and x[3] == y[2] and y[3] == z[2] and z[3] == x[2] and x[4] < y[4] < z[4]]
+    return got, [(a, b, c, k, w, i, j, l) for w, i, j, l, a, b, c, k in sorted(cycles)[:1]]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_strict_cycle_is_the_lightest_of_all_triples(spark, seed):
+    """Few weights and minutes, so ties abound; also nulls, repeated rows, weights below 0 and ends that are no vertex."""
+    draw = random.Random(seed)
+    edges = [(i, draw.choice([1, 1, 2, None]), draw.choice("ABCDX"), draw.choice("ABCD"), draw.choice([None, *range(6)]),
+              draw.choice([None, *range(-2 if seed % 2 else 3, 9)])) for i in range(70)]
+    got, right = strict_cycle(spark, edges + edges[:20])
+    assert got == right and len(got) == 1
+
+
+@pytest.mark.parametrize("weights, ends, searched", [((1, 1, 1), "BCA", [3]), ((1, 5, 6), "BCA", [3, 13]), ((1, 5, 6), "BCD", [3, 30])])
+def test_strict_cycle_leaves_heavy_edges_alone(spark, monkeypatch, weights, ends, searched):
+    """Edges too heavy for the answer aren't joined; all are only if the lightest tenth holds no cycle."""
+    tables, write = [], gr.materialize
+    monkeypatch.setattr(gr, "materialize", lambda *args: tables.append(write(*args)) or tables[-1])
+    light = [(i, 1, "ABC"[i], ends[i], i, weights[i]) for i in range(3)]
+    got, right = strict_cycle(spark, light + [(i, 1, "A", "D", i, 9 if i < 13 else 900) for i in range(3, 30)])
+    assert got == right and [t.count() for t in tables] == searched
