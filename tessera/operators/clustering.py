@@ -50,8 +50,14 @@ def kmeans_assign(df: DataFrame, model: KMeansModel, features: str = "features")
 
 
 def silhouette(df: DataFrame, features: str = "features", cluster: str = "cluster") -> float:
-    """Mean silhouette under squared Euclidean distance (one-row clusters score 0)."""
-    data = df.select(to_ml_vector(F.col(features)).alias("__v"), F.col(cluster).cast("double").alias("__c"))
+    """Mean silhouette under squared Euclidean distance (one-row clusters score 0).
+
+    The evaluator passes over the rows twice, so they are cached for it, then released.
+    """
+    data = df.select(to_ml_vector(F.col(features)).alias("__v"), F.col(cluster).cast("double").alias("__c")).persist()
     evaluator = ClusteringEvaluator(featuresCol="__v", predictionCol="__c", metricName="silhouette",
                                     distanceMeasure="squaredEuclidean")
-    return evaluator.evaluate(data)
+    try:
+        return evaluator.evaluate(data)
+    finally:
+        data.unpersist()

@@ -73,3 +73,26 @@ def test_unseen_weekday_gets_zeros(spark, sf):
     unseen = vec.filter(~F.col("day_of_week").isin(list(train_days))).collect()
     assert all(sum(r.features[2:]) == 0 for r in unseen)
     assert duck_rows("SELECT 1", sf) == [(1,)]
+
+
+def test_silhouette_assigns_rows_once(spark):
+    """Repeated rows count each, and the only row of a cluster scores 0."""
+    assigned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            assigned.add(batch.num_rows)
+            yield batch
+
+    points = [(0.0, 0), (0.0, 0), (2.0, 0), (10.0, 1), (12.0, 1), (30.0, 2)]
+    rows = spark.createDataFrame([([x], c) for x, c in points], "features array<double>, cluster int")
+    scores = []
+    for i, (x, c) in enumerate(points):
+        means = {}
+        for d in range(3):
+            gaps = [(x - y) ** 2 for j, (y, e) in enumerate(points) if e == d and j != i]
+            means[d] = sum(gaps) / len(gaps) if gaps else None
+        a, b = means.pop(c), min(m for m in means.values() if m is not None)
+        scores.append(0 if a is None else (b - a) / max(a, b))
+    assert silhouette(rows.mapInArrow(counted, rows.schema)) == pytest.approx(sum(scores) / len(scores))
+    assert assigned.value == len(points)
